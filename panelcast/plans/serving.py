@@ -44,9 +44,9 @@ f AS (
   SELECT run_id, first(experiment) AS experiment, first(model) AS model, max(version) AS version,
     min(started_at) AS started_at,
     coalesce(
-      (SELECT max_by(value, (step, value)) FROM run_metrics x WHERE x.run_id = r.run_id AND x.metric = 'val_mae'
+      (SELECT max_by(value, (step IS NOT NULL, coalesce(step, 0), value)) FROM run_metrics x WHERE x.run_id = r.run_id AND x.metric = 'val_mae'
          AND x.value IS NOT NULL AND NOT isnan(x.value)),
-      (SELECT max_by(value, (step, value)) FROM run_metrics x WHERE x.run_id = r.run_id AND x.metric = 'mae'
+      (SELECT max_by(value, (step IS NOT NULL, coalesce(step, 0), value)) FROM run_metrics x WHERE x.run_id = r.run_id AND x.metric = 'mae'
          AND x.value IS NOT NULL AND NOT isnan(x.value))) AS final_mae
   FROM run_metrics r GROUP BY run_id
 )"""
