@@ -129,19 +129,20 @@ def entity_mean_correlation(features: DataFrame) -> DataFrame:
 def correlation_matrix(features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
     """Pairwise-complete Pearson matrix, one row per ordered pair.
 
-    Each unordered pair is computed once in a single aggregation and
-    mirrored, so ``r(a, b)`` and ``r(b, a)`` are identical.
+    Each row is exploded into one (pair, x, y) row per unordered pair and
+    aggregated by pair with map-side combining, so three aggregates serve
+    every pair. Each unordered pair is computed once and mirrored, so
+    ``r(a, b)`` and ``r(b, a)`` are identical.
     """
     pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    agg = features.agg(*[pearson(cols[i], cols[j]).alias(f"r_{i}_{j}") for i, j in pairs])
-    structs = []
-    for i, j in pairs:
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    F.col(f"r_{i}_{j}").alias("r")))
-    return agg.select(F.explode(F.array(*structs)).alias("m")).select("m.col_a", "m.col_b", "m.r")
+    long = features.select(F.explode(F.array(*[
+        F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
+                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+        for i, j in pairs
+    ])).alias("p")).select("p.*")
+    r = long.groupBy("a", "b").agg(pearson("x", "y").alias("r"))
+    mirror = r.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return r.unionByName(mirror).select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
 
 
 def top_correlates(matrix: DataFrame, target: str = "dwellings_approved", k: int = 3) -> DataFrame:

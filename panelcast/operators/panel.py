@@ -40,24 +40,29 @@ def clean_series(df: DataFrame, value: str | None = None, spec: PanelSpec = DEFA
     return out
 
 
-def split_role(period: Column, train_end: dt.date, eval_end: dt.date | None) -> Column:
-    """``'train'`` up to ``train_end``, ``'holdout'`` after it up to ``eval_end``, else NULL."""
-    hold = period > F.lit(train_end)
+def split_role(period: Column, train_end, eval_end) -> Column:
+    """``'train'`` up to ``train_end``, ``'holdout'`` after it up to ``eval_end``, else NULL.
+
+    The bounds are dates or columns (one split per scenario row).
+    """
+    lit = lambda v: v if isinstance(v, Column) else F.lit(v)
+    hold = period > lit(train_end)
     if eval_end is not None:
-        hold = hold & (period <= F.lit(eval_end))
-    return F.when(period <= F.lit(train_end), F.lit("train")).when(hold, F.lit("holdout"))
+        hold = hold & (period <= lit(eval_end))
+    return F.when(period <= lit(train_end), F.lit("train")).when(hold, F.lit("holdout"))
 
 
-def with_roles(series: DataFrame, train_end: dt.date = config.TRAIN_END,
-               eval_end: dt.date | None = config.EVAL_END, spec: PanelSpec = DEFAULT_SPEC,
-               min_train: int = 1, min_holdout: int = 1) -> DataFrame:
+def with_roles(series: DataFrame, train_end=config.TRAIN_END, eval_end=config.EVAL_END,
+               spec: PanelSpec = DEFAULT_SPEC, min_train: int = 1, min_holdout: int = 1,
+               by: list[str] | None = None) -> DataFrame:
     """Tag rows as training or hold-out and keep eligible entities only.
 
     An entity is eligible with at least ``min_train`` training rows and
     ``min_holdout`` hold-out rows. Rows outside both ranges are dropped. The
-    counts are entity windows, so no join or extra shuffle is needed.
+    counts are entity windows, so no join or extra shuffle is needed; ``by``
+    adds scenario keys (several splits of the same panel in one pass).
     """
-    w = Window.partitionBy(spec.entity)
+    w = Window.partitionBy(spec.entity, *(by or []))
     role = split_role(F.col(spec.period), train_end, eval_end)
     return (
         series.withColumn("role", role)
