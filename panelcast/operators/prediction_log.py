@@ -202,24 +202,50 @@ def rolling_time_mae(log: DataFrame, width_days: int = 30, baseline_mae: float =
 
 
 def rolling_row_breach(log: DataFrame, rows: int = 4, ratio: float = config.RESIDUAL_DRIFT_RATIO,
-                       deduplicated: bool = False) -> DataFrame:
+                       deduplicated: bool = False, bucket_seconds: int = 86_400) -> DataFrame:
     """Per region: a ``rows``-record rolling MAE, its baseline, peak and first breach.
 
     Records (with a non-NULL MAE) are numbered per region by timestamp then
     id from 0. The baseline is the mean of the first ``rows`` records;
     rolling means use partial frames at the start.
+
+    A region can hold a large share of the log, so its records are never
+    ordered in one task. Windows run per (region, time bucket); each bucket
+    receives copies of the last ``rows - 1`` records before it as context,
+    and its global record offset comes from a small per-(region, bucket)
+    count table. Per-region results are aggregations with map-side combining.
     """
+    k = rows - 1
     recs = (record_errors(log, deduplicated).where(F.col("mae").isNotNull())
-            .select("lga_code", "id", "timestamp", "mae"))
-    w = Window.partitionBy("lga_code").orderBy("timestamp", "id")
-    ranked = (recs.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-              .withColumn("rolling", F.avg("mae").over(w.rowsBetween(-(rows - 1), 0))))
-    per = ranked.groupBy("lga_code").agg(
+            .select("lga_code", "id", "timestamp", "mae")
+            .withColumn("__b", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))))
+    wb = Window.partitionBy("lga_code").orderBy("__b")
+    buckets = (recs.groupBy("lga_code", "__b").agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__off", F.coalesce(F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("__prev", F.array(*[F.lag("__b", i).over(wb) for i in range(1, k + 1)])))
+    tail_w = Window.partitionBy("lga_code", "__b").orderBy(F.col("timestamp").desc(), F.col("id").desc())
+    tails = (recs.withColumn("__r", F.row_number().over(tail_w)).where(F.col("__r") <= k)
+             .select("lga_code", F.col("__b").alias("__src"), "id", "timestamp", "mae"))
+    ctx = (buckets.select("lga_code", "__b", F.explode("__prev").alias("__src"))
+           .join(tails, ["lga_code", "__src"])
+           .withColumn("__r", F.row_number().over(Window.partitionBy("lga_code", "__b")
+                                                  .orderBy(F.col("timestamp").desc(), F.col("id").desc())))
+           .where(F.col("__r") <= k)
+           .select("lga_code", "__b", "id", "timestamp", "mae", F.lit(False).alias("__own")))
+    both = recs.withColumn("__own", F.lit(True)).unionByName(ctx)
+    w = Window.partitionBy("lga_code", "__b").orderBy("timestamp", "id")
+    framed = (both.withColumn("rolling", F.avg("mae").over(w.rowsBetween(-k, 0)))
+              .withColumn("__pos", F.row_number().over(w))
+              .withColumn("__nctx", F.count_if(~F.col("__own")).over(Window.partitionBy("lga_code", "__b")))
+              .where(F.col("__own"))
+              .join(buckets.select("lga_code", "__b", "__off"), ["lga_code", "__b"])
+              .withColumn("idx", (F.col("__off") + F.col("__pos") - F.col("__nctx") - 1).cast("int")))
+    per = framed.groupBy("lga_code").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.avg(F.when(F.col("idx") < rows, F.col("mae"))).alias("baseline"),
         F.max("rolling").alias("peak_rolling"),
     )
-    breach = (ranked.join(per.select("lga_code", "baseline"), "lga_code")
+    breach = (framed.join(per.select("lga_code", "baseline"), "lga_code")
               .where(F.col("rolling") > F.col("baseline") * ratio)
               .groupBy("lga_code").agg(F.min("idx").alias("first_breach_index")))
     return (per.join(breach, "lga_code", "left")

@@ -82,3 +82,12 @@ def test_compaction_is_rerunnable(spark, sf_small, scratch):
     assert_matches(first, M.COMPACT_PREDICTION_LOG_SQL, sf_small, ["id"])
     again = M.compact_prediction_log(spark, sf_small, out_path=path)
     assert again.count() == again.select("id").distinct().count() == first.count()
+
+
+@pytest.mark.parametrize("bucket_seconds", [600, 3 * 86_400])
+def test_rolling_row_breach_bucket_sizes(spark, sf_small, bucket_seconds):
+    from panelcast.operators.prediction_log import rolling_row_breach
+    from panelcast.sources import tables
+
+    got = rolling_row_breach(tables.forecast_log(spark, sf_small), bucket_seconds=bucket_seconds)
+    assert_matches(got, M.ROLLING_ROW_BREACH_SQL, sf_small, ["lga_code"], rel=1e-7, abs_=1e-7)
