@@ -128,12 +128,14 @@ def approx_error_percentiles(log: DataFrame, by: str = "model_version", quantile
 def approx_daily_regions(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact records and approximate distinct regions per UTC day.
 
-    Replayed copies do not change a distinct count, so the region estimate
-    needs no de-duplication; the record count is a distinct count of ids.
+    Replayed copies share their id and timestamp, so one aggregation by
+    (day, id) counts each record once; the second, by day, counts records
+    exactly and sketches distinct regions with HyperLogLog. Both are plain
+    hash aggregations with map-side combining (no distinct-aggregate rewrite).
     """
-    day = utc_date("timestamp").alias("log_date")
-    agg = log.groupBy(day).agg(
-        F.countDistinct("id").alias("n_records"),
+    per_record = log.groupBy(utc_date("timestamp").alias("log_date"), "id").agg(F.max("lga_code").alias("lga_code"))
+    agg = per_record.groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("n_records"),
         F.approx_count_distinct("lga_code", rsd).alias("__approx"),
     )
     return agg.select("log_date", "n_records", F.least("__approx", "n_records").alias("approx_regions"))
