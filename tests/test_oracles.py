@@ -79,9 +79,9 @@ def test_ingest_and_index(spark, odd_dir, scratch):
 def test_compaction_is_rerunnable(spark, sf_small, scratch):
     path = scratch + "/log"
     first = M.compact_prediction_log(spark, sf_small, out_path=path)
-    assert_matches(first, M.COMPACT_PREDICTION_LOG_SQL, sf_small, ["id"])
+    n_first = assert_matches(first, M.COMPACT_PREDICTION_LOG_SQL, sf_small, ["id"])
     again = M.compact_prediction_log(spark, sf_small, out_path=path)
-    assert again.count() == again.select("id").distinct().count() == first.count()
+    assert again.count() == again.select("id").distinct().count() == n_first
 
 
 @pytest.mark.parametrize("bucket_seconds", [600, 3 * 86_400])
