@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelcast import config
 from panelcast.config import PanelSpec, DEFAULT_SPEC
 from panelcast.functions.growth import with_growth
+from panelcast.operators.panel import cluster_by_entity
 
 FEATURE_COLUMNS = (
     "lga_code", "lga_name", "quarter", "dwellings_approved", "population_growth_yoy",
@@ -70,7 +71,7 @@ def build_features(approvals: DataFrame, population: DataFrame | None = None,
             F.lit(False).alias("__in_a"),
         ))
     merged = (
-        parts.repartition(F.col(e))
+        cluster_by_entity(parts, e)
         .groupBy(e, p)
         .agg(
             F.min("__name").alias(spec.name),

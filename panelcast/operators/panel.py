@@ -17,9 +17,21 @@ from panelcast import config
 from panelcast.config import PanelSpec, DEFAULT_SPEC
 
 
-def cluster_by_entity(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Hash-partition by entity so aggregations and windows on it need no further shuffle."""
-    return df.repartition(F.col(spec.entity))
+def entity_partitions(df: DataFrame) -> int:
+    """Partition count for entity-clustered work: the session's shuffle partitions,
+    and at least the cluster's parallelism."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def cluster_by_entity(df: DataFrame, entity: str = DEFAULT_SPEC.entity) -> DataFrame:
+    """Hash-partition by entity so aggregations and windows on it need no further shuffle.
+
+    The count is explicit: per-series work downstream (such as model fits in
+    Python) is CPU-bound while the panel is small in bytes, and adaptive
+    coalescing would otherwise pack every series into one task.
+    """
+    return df.repartition(entity_partitions(df), F.col(entity))
 
 
 def clean_series(df: DataFrame, value: str | None = None, spec: PanelSpec = DEFAULT_SPEC,
@@ -34,7 +46,7 @@ def clean_series(df: DataFrame, value: str | None = None, spec: PanelSpec = DEFA
     aggs = [F.max(value).alias(value)]
     if keep_name:
         aggs.append(F.min(spec.name).alias(spec.name))
-    out = cluster_by_entity(df, spec).groupBy(spec.entity, spec.period).agg(*aggs)
+    out = cluster_by_entity(df, spec.entity).groupBy(spec.entity, spec.period).agg(*aggs)
     if drop_null:
         out = out.where(F.col(value).isNotNull())
     return out

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from panelcast.operators import runs as R
 from panelcast.operators.requests import validate_requests as validate
 from panelcast.sources import tables
-from panelcast.sources.store import store_path
+from panelcast.sources.store import materialize, store_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
-    """Validated requests; rejected ones are also written to the quarantine table."""
-    out = validate(tables.forecast_requests(spark, data_dir))
-    if quarantine:
-        path = store_path(spark, data_dir, "request_quarantine")
-        rejected = (tables.forecast_requests(spark, data_dir).dropDuplicates()
-                    .join(out.where(~F.col("accepted")).select("request_id", "received_at", "reject_reason"),
-                          ["request_id", "received_at"]))
-        rejected.write.mode("overwrite").parquet(path)
-    return out
+    """Validated requests; rejected ones are also written to the quarantine table.
+
+    Requests are parsed once: the validated table (with bodies) is written
+    to the store, and both the result and the quarantine are read from it.
+    """
+    checked = validate(tables.forecast_requests(spark, data_dir), keep_body=quarantine)
+    if not quarantine:
+        return checked
+    checked = materialize(checked, spark, data_dir, "validated_requests")
+    (checked.where(~F.col("accepted")).select("request_id", "received_at", "reject_reason", "body")
+     .write.mode("overwrite").parquet(store_path(spark, data_dir, "request_quarantine")))
+    return checked.drop("body")
 
 
 def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
