@@ -217,10 +217,16 @@ def rolling_row_breach(log: DataFrame, rows: int = 4, ratio: float = config.RESI
     and its global record offset comes from a small per-(region, bucket)
     count table. Per-region results are aggregations with map-side combining.
     """
+    from panelcast.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(log.sparkSession)
     k = rows - 1
+    # The de-duplicated records feed three branches; a reliable checkpoint
+    # computes them once and cuts the lineage.
     recs = (record_errors(log, deduplicated).where(F.col("mae").isNotNull())
             .select("lga_code", "id", "timestamp", "mae")
-            .withColumn("__b", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000))))
+            .withColumn("__b", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)))
+            .checkpoint())
     wb = Window.partitionBy("lga_code").orderBy("__b")
     buckets = (recs.groupBy("lga_code", "__b").agg(F.count(F.lit(1)).alias("__n"))
                .withColumn("__off", F.coalesce(F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -241,7 +247,9 @@ def rolling_row_breach(log: DataFrame, rows: int = 4, ratio: float = config.RESI
               .withColumn("__nctx", F.count_if(~F.col("__own")).over(Window.partitionBy("lga_code", "__b")))
               .where(F.col("__own"))
               .join(buckets.select("lga_code", "__b", "__off"), ["lga_code", "__b"])
-              .withColumn("idx", (F.col("__off") + F.col("__pos") - F.col("__nctx") - 1).cast("int")))
+              .withColumn("idx", (F.col("__off") + F.col("__pos") - F.col("__nctx") - 1).cast("int"))
+              .select("lga_code", "idx", "mae", "rolling")
+              .checkpoint())
     per = framed.groupBy("lga_code").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.avg(F.when(F.col("idx") < rows, F.col("mae"))).alias("baseline"),
