@@ -88,15 +88,18 @@ def tier_lower_edge(value: Column, edges=config.TIER_EDGES) -> Column:
 def tier_composition(features: DataFrame, edges=config.TIER_EDGES) -> DataFrame:
     """Entities per tier at each year's last quarter present, with shares.
 
-    Every tier appears for every year, empty ones with 0.
+    One pass over the feature table counts tiers per quarter (a table of one
+    row per quarter); each year's last quarter is then picked from that
+    small table. Every tier appears for every year, empty ones with 0.
     """
-    last = (features.groupBy(F.year("quarter").alias("year"))
-            .agg(F.max("quarter").alias("quarter")))
-    rows = features.join(F.broadcast(last), on="quarter", how="inner")
     tier = tier_lower_edge(F.col("dwellings_approved"), edges)
-    counts = rows.groupBy("year").agg(*[
+    per_quarter = features.groupBy("quarter").agg(*[
         F.count_if(tier == F.lit(float(lo))).alias(f"t{i}") for i, lo in enumerate(edges)
     ])
+    w = Window.partitionBy(F.year("quarter"))
+    counts = (per_quarter.withColumn("__last", F.max("quarter").over(w))
+              .where(F.col("quarter") == F.col("__last"))
+              .withColumn("year", F.year("quarter")))
     total = sum((F.col(f"t{i}") for i in range(len(edges))), F.lit(0))
     long = counts.select(
         F.col("year").cast("int").alias("year"), total.alias("__total"),
@@ -141,8 +144,9 @@ def correlation_matrix(features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
         for i, j in pairs
     ])).alias("p")).select("p.*")
     r = long.groupBy("a", "b").agg(pearson("x", "y").alias("r"))
-    mirror = r.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return r.unionByName(mirror).select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "r"))).otherwise(
+        F.array(F.struct("a", "b", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
+    return r.select(F.explode(both).alias("m")).select(F.col("m.a").alias("col_a"), F.col("m.b").alias("col_b"), "m.r")
 
 
 def top_correlates(matrix: DataFrame, target: str = "dwellings_approved", k: int = 3) -> DataFrame:
