@@ -88,3 +88,42 @@ def test_stream_drift_survives_restart(spark, odd_dir, scratch):
 def test_stream_log_counts_matches_batch(spark, sf_small):
     assert_matches(ST.stream_log_counts(spark, sf_small), ST.STREAM_LOG_COUNTS_SQL, sf_small,
                    ["day_start", "model_version"])
+
+
+def test_stream_scoring_equals_batch_across_restart(spark, sf_small, scratch):
+    import numpy as np
+
+    from panelcast.operators import lstm as K
+    from panelcast.operators.requests import validate_requests
+    from panelcast.operators.sequence_model import LoadedModel, score_rows
+    from panelcast.sources.tables import FORECAST_REQUESTS, read_table
+    from panelcast.streaming import forecasts as SF
+
+    feats = ("approvals_lag1", "population_growth_yoy", "construction_cost_yoy", "season_q1", "season_q2",
+             "season_q3", "season_q4", "post_accord_2022")
+    ranges = {c: (0.0, 2.0) for c in feats}
+    ranges["dwellings_approved"] = (0.0, 300.0)
+    model = LoadedModel(K.init_params(8, 6, 2, 4, 11), ranges, feats, 12, 4, 2, 5)
+    reqs = read_table(spark, sf_small, "forecast_requests")
+    batch = score_rows(spark, validate_requests(reqs).where("accepted"), model, ["request_id", "lga_code"])
+    want = sorted((r["request_id"], r["lga_code"], tuple(r["predicted_values"])) for r in batch.collect())
+
+    pdf = reqs.toPandas().sort_values("request_id", kind="mergesort")
+    landing = os.path.join(scratch, "requests")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    half = len(pdf) // 2
+    for i, part in enumerate([pdf.iloc[:half], pdf.iloc[half:]]):
+        # Land one more file, then restart the stream from its checkpoint.
+        spark.createDataFrame(part, FORECAST_REQUESTS).coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
+        for f in os.listdir(os.path.join(landing, f"b{i}")):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(landing, f"b{i}", f), os.path.join(landing, f"part{i}-{f}"))
+        q = SF.start_forecast_stream(spark, SF.read_request_stream(spark, landing, "part*.parquet"), model, out, ckpt)
+        q.awaitTermination()
+    got = sorted((r["request_id"], r["lga_code"], tuple(r["predicted_values"]))
+                 for r in spark.read.parquet(os.path.join(out, "forecasts")).collect())
+    assert got == want
+    logged = spark.read.parquet(os.path.join(out, "prediction_log"))
+    assert logged.count() == logged.select("id").distinct().count() == len(want)
+    assert np.isfinite([v for r in got for v in r[2]]).all()
