@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast import config
 from panelcast.functions.metrics import pearson
+from panelcast.operators.ranking import with_global_rank
 
 NUMERIC_FEATURES = (
     "dwellings_approved", "population_growth_yoy", "construction_cost_yoy", "approvals_lag1",
@@ -161,17 +162,16 @@ def top_entities_share(approvals: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` names by mean approvals and their share of the sum of all names' means.
 
     Rows are grouped by the stored name, so codes sharing a name pool
-    together. The total is a one-row aggregate joined to the top rows.
+    together. The total is a scalar subquery over the per-name means.
     """
     means = (approvals.distinct().groupBy("lga_name")
              .agg(F.avg("dwellings_approved").alias("mean_approved"))
              .where(F.col("mean_approved").isNotNull()))
-    total = means.agg(F.sum("mean_approved").alias("__total"))
+    total = means.agg(F.sum("mean_approved")).scalar()
     top = means.orderBy(F.col("mean_approved").desc(), F.col("lga_name").asc()).limit(k)
     w = Window.orderBy(F.col("mean_approved").desc(), F.col("lga_name").asc())
-    return (top.crossJoin(F.broadcast(total))
-            .select(F.row_number().over(w).cast("int").alias("rank"), "lga_name", "mean_approved",
-                    (F.col("mean_approved") / F.col("__total")).alias("share")))
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "lga_name", "mean_approved",
+                      (F.col("mean_approved") / total).alias("share"))
 
 
 QUANTILES = (0.10, 0.35, 0.65, 0.90)
@@ -180,17 +180,18 @@ QUANTILES = (0.10, 0.35, 0.65, 0.90)
 def quantile_exemplars(features: DataFrame, quantiles=QUANTILES) -> DataFrame:
     """Entities at 0-based position ``floor(n q)`` by mean approvals (ties by code).
 
-    Ranks one row per entity; :func:`approx_quantile_exemplars` avoids the
-    global ordering for panels with very many entities.
+    Ranks one row per entity with an exact distributed rank;
+    :func:`approx_quantile_exemplars` avoids the global ordering altogether.
     """
     means = (features.groupBy("lga_code").agg(F.avg("dwellings_approved").alias("mean_approved"))
              .where(F.col("mean_approved").isNotNull()))
-    w = Window.orderBy(F.col("mean_approved").asc(), F.col("lga_code").asc())
-    ranked = (means.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-              .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy())))
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("q")
-    targets = ranked.select("*", qs).where(F.col("position") == F.floor(F.col("__n") * F.col("q")))
-    return targets.select("q", "position", "lga_code", "mean_approved")
+    ranked = with_global_rank(means, [F.col("mean_approved").asc(), F.col("lga_code").asc()], "__r")
+    n = means.agg(F.count(F.lit(1)).alias("__n"))
+    wanted = n.select(F.explode(F.array(*[
+        F.struct(F.lit(float(q)).alias("q"), F.floor(F.col("__n") * F.lit(float(q))).alias("__pos"))
+        for q in quantiles])).alias("w")).select("w.*")
+    return (ranked.join(F.broadcast(wanted), F.col("__r") - 1 == F.col("__pos"))
+            .select("q", F.col("__pos").cast("int").alias("position"), "lga_code", "mean_approved"))
 
 
 def approx_quantile_exemplars(features: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:

@@ -34,38 +34,46 @@ def national_series(features: DataFrame, col: str = COVARIATE, flag: str = FLAG)
     return features.groupBy("quarter").agg(F.max(col).alias(col), F.max(flag).alias(flag))
 
 
-def z_score(value: Column, constant_divisor_one: bool) -> Column:
-    """z of ``value`` against the joined baseline columns.
+def as_scalar(stats: DataFrame) -> Column:
+    """A one-row aggregate as a scalar subquery holding a struct of its columns.
+
+    Spark evaluates it once and fails if it ever returns more than one row,
+    so the baseline reaches every row without a join.
+    """
+    return stats.select(F.struct(*stats.columns).alias("s")).scalar()
+
+
+def z_score(value: Column, b: Column, constant_divisor_one: bool) -> Column:
+    """z of ``value`` against baseline ``b`` (a struct from :func:`baseline_stats`).
 
     Under two baseline rows gives NULL. For a constant baseline either the
     divisor is 1 or z is 0.0, as chosen by the caller.
     """
-    const = F.col("__lo") == F.col("__hi")
+    m, s = b["__m"], b["__s"]
+    const = b["__lo"] == b["__hi"]
     if constant_divisor_one:
-        z = F.when(const, value - F.col("__m")).otherwise((value - F.col("__m")) / F.col("__s"))
+        z = F.when(const, value - m).otherwise((value - m) / s)
     else:
-        z = F.when(const, F.lit(0.0)).otherwise((value - F.col("__m")) / F.col("__s"))
-    return F.when((F.col("__bn") >= 2) & value.isNotNull(), z)
+        z = F.when(const, F.lit(0.0)).otherwise((value - m) / s)
+    return F.when((b["__bn"] >= 2) & value.isNotNull(), z)
 
 
 def zscore_timeline(features: DataFrame, threshold: float = config.FEATURE_DRIFT_Z) -> DataFrame:
     """Per quarter z-score of cost growth against the row-weighted pre-break baseline."""
-    stats = baseline_stats(features)
+    b = as_scalar(baseline_stats(features))
     series = national_series(features)
-    z = z_score(F.col(COVARIATE), constant_divisor_one=True)
-    return (series.crossJoin(F.broadcast(stats))
-            .select("quarter", COVARIATE, FLAG, z.alias("z_score"))
+    z = z_score(F.col(COVARIATE), b, constant_divisor_one=True)
+    return (series.select("quarter", COVARIATE, FLAG, z.alias("z_score"))
             .withColumn("breach", F.coalesce(F.abs("z_score") > F.lit(threshold), F.lit(False))))
 
 
 def drift_bands(features: DataFrame) -> DataFrame:
     """Per quarter cost growth with bands at 1 and 1.5 deviations (quarter-weighted baseline)."""
     series = national_series(features)
-    stats = baseline_stats(series)
-    ok = F.col("__bn") >= 2
-    band = lambda k: F.when(ok, F.col("__m") + F.lit(k) * F.col("__s"))
-    return (series.crossJoin(F.broadcast(stats))
-            .select("quarter", COVARIATE, FLAG,
+    b = as_scalar(baseline_stats(series))
+    ok = b["__bn"] >= 2
+    band = lambda k: F.when(ok, b["__m"] + F.lit(k) * b["__s"])
+    return (series.select("quarter", COVARIATE, FLAG,
                     band(-1.0).alias("lower_1"), band(1.0).alias("upper_1"),
                     band(-1.5).alias("lower_15"), band(1.5).alias("upper_15")))
 
@@ -80,7 +88,8 @@ def feature_drift(features: DataFrame, current: float | None,
     """
     stats = baseline_stats(features)
     value = F.lit(current).cast("double")
-    z = z_score(value, constant_divisor_one=False)
+    b = F.struct(*[F.col(c) for c in stats.columns])
+    z = z_score(value, b, constant_divisor_one=False)
     return stats.select(
         F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("feature_drift_detected"),
         F.round(z, 3).alias("cost_pressure_z_score"),
@@ -91,13 +100,14 @@ def drift_report(residual: DataFrame, feature: DataFrame, baseline_mae: float,
                  window_days: int) -> DataFrame:
     """Combine the one-row residual and feature parts into one report row."""
     ratio = (F.round(F.col("current_mae") / F.lit(baseline_mae), 3) if baseline_mae > 0 else F.lit(0.0))
-    return residual.crossJoin(feature).select(
+    f = as_scalar(feature)
+    return residual.select(
         F.lit(float(baseline_mae)).alias("baseline_mae"),
         "current_mae",
         ratio.alias("mae_ratio"),
         "residual_drift_detected",
-        "feature_drift_detected",
-        "cost_pressure_z_score",
+        f["feature_drift_detected"].alias("feature_drift_detected"),
+        f["cost_pressure_z_score"].alias("cost_pressure_z_score"),
         F.lit(window_days).cast("int").alias("window_days"),
         "n_predictions",
     )
