@@ -24,9 +24,14 @@ log = logging.getLogger(__name__)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a lazy plan over the three input panels."""
-    return build_features(tables.approvals(spark, data_dir), tables.population(spark, data_dir),
-                          tables.cost_index(spark, data_dir))
+    """The feature table as a lazy plan over the three input panels.
+
+    The population panel and the cost index are optional (Parquet or CSV);
+    without one, its growth column is 0.0.
+    """
+    return build_features(tables.approvals(spark, data_dir),
+                          tables.optional_table(spark, data_dir, "resident_population"),
+                          tables.optional_table(spark, data_dir, "cost_index"))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

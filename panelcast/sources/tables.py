@@ -140,3 +140,31 @@ def measure_obs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "index_cells")
+
+
+def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table from Parquet, or from CSV with a header when the path ends in ``.csv``.
+
+    CSV columns are read as text and cast to the declared types, so dates
+    such as ``2024-04-01`` become ``DateType`` and malformed values NULL.
+    """
+    if path.endswith(".csv"):
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table of ``data_dir`` as Parquet or CSV, or None when neither exists.
+
+    Covariate panels are optional inputs of the feature table: without them
+    the corresponding growth columns are constant rather than unknown.
+    """
+    from panelcast.session import path_exists
+
+    for suffix in (".parquet", ".csv"):
+        path = f"{data_dir.rstrip('/')}/{name}{suffix}"
+        if path_exists(spark, path):
+            return read_path(spark, path, SCHEMAS[name])
+    return None

@@ -95,3 +95,33 @@ def test_features_ignore_row_order_and_partitions(spark, sf_small, scratch):
     cols = [c for c in base.columns if c != "lga_name"]
     key = lambda df: sorted(rows_of(df, cols), key=lambda r: (r[0], r[1]))
     assert key(base) == key(other)
+
+
+def test_csv_panels_and_missing_covariates(spark, sf_small, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    tables.approvals(spark, sf_small).toPandas().to_csv(os.path.join(folder, "dwelling_approvals.csv"), index=False)
+    from panelcast.operators.features import build_features
+
+    approvals = tables.optional_table(spark, folder, "dwelling_approvals")
+    assert tables.optional_table(spark, folder, "cost_index") is None
+    got = build_features(approvals, None, None)
+    want = build_features(tables.approvals(spark, sf_small), None, None)
+    assert got.count() == want.count()
+    assert got.where("population_growth_yoy != 0 OR construction_cost_yoy != 0").count() == 0
+
+
+def test_text_export_of_log(spark):
+    from panelcast.sources.prediction_log import decode_text_export
+
+    # Made-up exported log rows: times as ISO text, lists as text.
+    rows = spark.createDataFrame(
+        [("1", "2024-07-01T00:07:50.947619", "0001012", "4", "[405.2, 1.0]", "lstm-1", None),
+         ("2", "2024-07-01T01:00:00", "0001013", "4", "[7.5]", "lstm-1", "[]"),
+         ("3", "2024-07-02T00:00:00", "0001014", "1", "[3.0]", "sarima-1", "[2.5]")],
+        "id string, timestamp string, lga_code string, horizon_quarters string, predicted_values string, "
+        "model_version string, actual_values string")
+    out = {r["id"]: r for r in decode_text_export(rows).collect()}
+    assert out[1]["predicted_values"] == [405.2, 1.0] and out[1]["actual_values"] is None
+    assert out[2]["actual_values"] is None and out[3]["actual_values"] == [2.5]
+    assert out[1]["timestamp"] == dt.datetime(2024, 7, 1, 0, 7, 50, 947619)
