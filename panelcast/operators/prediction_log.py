@@ -36,23 +36,29 @@ def log_count(log: DataFrame) -> DataFrame:
 
 
 def log_recent(log: DataFrame, n: int = 100, deduplicated: bool = False) -> DataFrame:
-    """Newest ``n`` records by timestamp then id, ranked from 1."""
-    top = (distinct_records(log, deduplicated)
-           .orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(n))
+    """Newest ``n`` records by timestamp then id, ranked from 1.
+
+    Copies of a record share its id and timestamp, so a dense rank gives
+    them one rank: each input partition is cut to its ``n`` newest records
+    before anything moves, and only that small set is de-duplicated.
+    """
     w = Window.orderBy(F.col("timestamp").desc(), F.col("id").desc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), *LOG_COLUMNS)
+    top = log.withColumn("rank", F.dense_rank().over(w).cast("int")).where(F.col("rank") <= n)
+    return top.dropDuplicates(["id"]).select("rank", *LOG_COLUMNS)
 
 
 def log_recent_by_entity(log: DataFrame, n: int = 100, deduplicated: bool = False) -> DataFrame:
     """Newest ``n`` records of every region at once.
 
-    The rank filter becomes a per-partition group limit before the shuffle,
-    so a hot region sends at most ``n`` rows per input partition.
+    A dense rank over (timestamp, id) gives a record's copies one rank, so
+    the rank filter runs as a per-partition group limit before the shuffle:
+    a hot region sends at most ``n`` records (with their copies) per input
+    partition, and only the kept rows are de-duplicated.
     """
     w = Window.partitionBy("lga_code").orderBy(F.col("timestamp").desc(), F.col("id").desc())
-    ranked = (distinct_records(log, deduplicated)
-              .withColumn("rank", F.row_number().over(w).cast("int"))
-              .where(F.col("rank") <= n))
+    ranked = (log.withColumn("rank", F.dense_rank().over(w).cast("int"))
+              .where(F.col("rank") <= n)
+              .dropDuplicates(["lga_code", "id"]))
     return ranked.select("lga_code", "rank", "id", "timestamp", "horizon_quarters", "predicted_values",
                          "model_version", "actual_values")
 
