@@ -181,30 +181,34 @@ def rolling_time_mae(log: DataFrame, width_days: int = 30, baseline_mae: float =
                      ratio: float = config.RESIDUAL_DRIFT_RATIO, deduplicated: bool = False) -> DataFrame:
     """Mean of record MAEs over ``(t - width, t]`` for every record with actuals.
 
-    Records with equal timestamps all see each other. Time is cut into
-    buckets one window wide; each bucket also receives a copy of the previous
-    bucket as context, the running sums are windowed per bucket, and copies
-    are dropped. Work spreads over buckets instead of one ordered partition,
-    and the frame is a difference of two running sums rather than a sliding
-    re-aggregation.
+    Records with equal timestamps all see each other. With ``S(x)`` the sum
+    (and ``C(x)`` the count) of record MAEs at times up to ``x``, the value
+    at ``t`` is ``(S(t) - S(t - width)) / (C(t) - C(t - width))``. Records are
+    first summed per timestamp; each record's time minus the width is added
+    as a query point that contributes nothing; one distributed running sum
+    over (time, kind) then answers both lookups, and results join back to
+    records by time. The log is never ordered in one partition and no row
+    is copied per window.
     """
+    from panelcast.operators.ranking import with_running_sums
+
     width = width_days * 86_400_000_000
     recs = (distinct_records(log, deduplicated).where(F.col("actual_values").isNotNull())
             .select("id", "timestamp", record_mae("predicted_values", "actual_values").alias("mae"))
-            .withColumn("__t", F.unix_micros("timestamp"))
-            .withColumn("__b", F.floor(F.col("__t") / F.lit(width))))
-    own = recs.withColumn("__own", F.lit(True))
-    ctx = recs.withColumn("__b", F.col("__b") + 1).withColumn("__own", F.lit(False))
-    both = own.unionByName(ctx)
-    w = Window.partitionBy("__b").orderBy("__t")
-    upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    before = w.rangeBetween(Window.unboundedPreceding, -width)
-    val = F.coalesce(F.col("mae"), F.lit(0.0))
-    cnt = F.col("mae").isNotNull().cast("long")
-    s = F.sum(val).over(upto) - F.coalesce(F.sum(val).over(before), F.lit(0.0))
-    c = F.sum(cnt).over(upto) - F.coalesce(F.sum(cnt).over(before), F.lit(0))
-    out = (both.withColumn("__s", s).withColumn("__c", c).where(F.col("__own"))
-           .withColumn("rolling_mae", F.when(F.col("__c") > 0, F.col("__s") / F.col("__c"))))
+            .withColumn("__t", F.unix_micros("timestamp")))
+    per_time = recs.groupBy("__t").agg(
+        F.sum(F.coalesce("mae", F.lit(0.0))).alias("s"), F.count("mae").alias("c"))
+    points = per_time.select((F.col("__t") - F.lit(width)).alias("__t"), F.lit(1).alias("__kind"),
+                             F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("c")).distinct()
+    both = per_time.select("__t", F.lit(0).alias("__kind"), "s", "c").unionByName(points)
+    cum = with_running_sums(both, [F.col("__t"), F.col("__kind")], ["s", "c"])
+    upto = cum.where(F.col("__kind") == 0).select("__t", F.col("s_cum").alias("__s1"), F.col("c_cum").alias("__c1"))
+    start = cum.where(F.col("__kind") == 1).select((F.col("__t") + F.lit(width)).alias("__t"),
+                                                   F.col("s_cum").alias("__s0"), F.col("c_cum").alias("__c0"))
+    window = upto.join(start, "__t").select(
+        "__t", F.when(F.col("__c1") - F.col("__c0") > 0,
+                      (F.col("__s1") - F.col("__s0")) / (F.col("__c1") - F.col("__c0"))).alias("rolling_mae"))
+    out = recs.join(window, "__t")
     return out.select("id", "timestamp", "mae", "rolling_mae",
                       F.coalesce(F.col("rolling_mae") > F.lit(ratio * baseline_mae), F.lit(False)).alias("breach"))
 

@@ -13,12 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranged(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Range-partitioned rows tagged with their partition, checkpointed.
+
+    Range boundaries come from sampling, so two evaluations of the same plan
+    could cut differently; a reliable checkpoint fixes one assignment that
+    both the per-partition totals and the rows use, and survives executor loss.
+    """
+    from panelcast.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+
+
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                      partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    ranged = _ranged(df, order, n)
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
@@ -27,3 +40,26 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     return (local.join(F.broadcast(offsets), "__part")
             .withColumn(name, F.col("__off") + F.col("__local"))
             .drop("__part", "__local", "__off"))
+
+
+def with_running_sums(df: DataFrame, order: list[Column], values: list[str], partitions: int | None = None) -> DataFrame:
+    """Adds ``<value>_cum``: running sums of ``values`` in ``order`` (which must be total).
+
+    Rows are range-partitioned on the order keys; each partition computes its
+    own running sums and adds the totals of all earlier partitions, taken
+    from a per-partition table of one row per partition. No task holds more
+    than one range partition.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = _ranged(df, order, n)
+    w = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(v).over(w).alias(f"__l_{v}") for v in values])
+    totals = ranged.groupBy("__part").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}")
+                                        for v in values])
+    out = local.join(F.broadcast(offsets), "__part")
+    for v in values:
+        out = out.withColumn(f"{v}_cum", F.col(f"__l_{v}") + F.col(f"__o_{v}"))
+    return out.drop("__part", *[f"__l_{v}" for v in values], *[f"__o_{v}" for v in values])
