@@ -68,10 +68,15 @@ def consolidate(valid: DataFrame, value_name: str, with_name: bool = True,
             .select("lga_code", F.coalesce("__new_name", "__own_name").alias("lga_name"), "quarter", value_name))
 
 
+def of_measure(measure: str):
+    """Rows of one measure; a file without a measure column (NULL) holds only one."""
+    return F.coalesce(F.col("measure") == F.lit(measure), F.lit(True))
+
+
 def release_panel(rows: DataFrame, measure: str, value_name: str, with_name: bool = True,
                   editions=EDITIONS) -> tuple[DataFrame, DataFrame]:
     """``(panel, rejected)`` for one measure of the release rows."""
-    parsed = parse_release_rows(rows.where(F.col("measure") == measure))
+    parsed = parse_release_rows(rows.where(of_measure(measure)))
     valid = parsed.where(F.col("reject_reason").isNull())
     rejected = parsed.where(F.col("reject_reason").isNotNull()).drop("code", "period", "value")
     return consolidate(valid, value_name, with_name, editions), rejected
@@ -80,7 +85,7 @@ def release_panel(rows: DataFrame, measure: str, value_name: str, with_name: boo
 def edition_overlap(rows: DataFrame, measure: str = "BUILDING_4", old: str = "LGA2020",
                     new: str = "LGA2021") -> DataFrame:
     """Values and names of both editions where both report a (code, quarter)."""
-    parsed = parse_release_rows(rows.where(F.col("measure") == measure)).where(F.col("reject_reason").isNull())
+    parsed = parse_release_rows(rows.where(of_measure(measure))).where(F.col("reject_reason").isNull())
     first = lambda ed: F.min(F.when(F.col("edition") == ed, F.struct("line_no", "value", "region")))
     agg = parsed.groupBy("code", "period").agg(first(old).alias("__o"), first(new).alias("__n"))
     both = agg.where(F.col("__o").isNotNull() & F.col("__n").isNotNull())

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.ingest import edition_overlap, index_from_cells, release_panel
+from panelcast.operators.ingest import edition_overlap, index_from_cells, of_measure, release_panel
 from panelcast.sources import tables
 from panelcast.sources.store import store_path
 
@@ -26,7 +26,7 @@ def ingest_release(spark: SparkSession, rows: DataFrame, out_root: str) -> DataF
 
     Fails when the approvals measure is absent from ``rows``.
     """
-    if rows.where(F.col("measure") == APPROVALS_MEASURE).isEmpty():
+    if rows.where(of_measure(APPROVALS_MEASURE)).isEmpty():
         raise ValueError(f"measure {APPROVALS_MEASURE} is absent from the release rows")
     approvals, rejected_a = release_panel(rows, APPROVALS_MEASURE, "dwellings_approved", True)
     population, rejected_p = release_panel(rows, POPULATION_MEASURE, "population", False)

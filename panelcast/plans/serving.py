@@ -30,6 +30,11 @@ def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rank_runs(tables.run_metrics(spark, data_dir))
 
 
+def best_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric history by step of each experiment's best recent run."""
+    return R.best_run_history(tables.run_metrics(spark, data_dir))
+
+
 def select_champion(spark: SparkSession, data_dir: str, alias_path: str | None = None) -> DataFrame:
     """Both picks; the lowest-MAE pick is written as the champion alias."""
     picks = R.select_champion(tables.run_metrics(spark, data_dir))
@@ -72,3 +77,13 @@ SELECT * FROM (SELECT 'lowest_mae' AS criterion, version, run_id, final_mae FROM
 UNION ALL
 SELECT * FROM (SELECT 'latest' AS criterion, version, run_id, final_mae FROM c ORDER BY version DESC, run_id LIMIT 1)
 """
+
+BEST_RUN_HISTORY_SQL = f"""
+WITH {_FINAL_MAE_SQL},
+k AS (SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY started_at DESC, run_id) AS recency
+      FROM f QUALIFY recency <= 4),
+b AS (SELECT experiment, run_id, final_mae FROM k WHERE final_mae IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY final_mae, run_id) = 1),
+r AS (SELECT DISTINCT run_id, metric, step, value FROM run_metrics WHERE metric IS NOT NULL)
+SELECT b.experiment, b.run_id, b.final_mae, r.metric, r.step, r.value FROM r JOIN b USING (run_id)
+"""

@@ -53,6 +53,7 @@ CASES = [
     ("edition_overlap_report", I.edition_overlap_report, I.EDITION_OVERLAP_REPORT_SQL, ["lga_code", "quarter"]),
     ("rank_runs", S.rank_runs, S.RANK_RUNS_SQL, ["experiment", "recency"]),
     ("select_champion", S.select_champion, S.SELECT_CHAMPION_SQL, ["criterion"]),
+    ("best_run_history", S.best_run_history, S.BEST_RUN_HISTORY_SQL, ["run_id", "metric", "step", "value"]),
 ]
 
 

@@ -125,3 +125,18 @@ def test_text_export_of_log(spark):
     assert out[1]["predicted_values"] == [405.2, 1.0] and out[1]["actual_values"] is None
     assert out[2]["actual_values"] is None and out[3]["actual_values"] == [2.5]
     assert out[1]["timestamp"] == dt.datetime(2024, 7, 1, 0, 7, 50, 947619)
+
+
+def test_release_without_measure_column(spark, scratch):
+    from panelcast.operators.ingest import release_panel
+
+    path = os.path.join(scratch, "population.csv")
+    with open(path, "w") as fh:
+        # Made-up population release rows without a measure column.
+        fh.write("LGA_CODE_2020,Region,TIME_PERIOD,OBS_VALUE\n")
+        fh.write("0001000,Port Town (C),2019-20,1000\n0001000,Port Town (C),2020-21,1010\nTOTAL,All,2020-21,9\n")
+    rows = read_release_csv(spark, path, "LGA2020")
+    panel, rejected = release_panel(rows, "ERP_P_20", "population", with_name=False)
+    assert sorted((r["lga_code"], r["quarter"], r["population"]) for r in panel.collect()) == [
+        ("0001000", dt.date(2020, 4, 1), 1000.0), ("0001000", dt.date(2021, 4, 1), 1010.0)]
+    assert [r["reject_reason"] for r in rejected.collect()] == ["code_without_digits"]
