@@ -68,3 +68,41 @@ def start_update_sink(agg: DataFrame, sink: str, checkpoint: str, name: str,
               .queryName(name).foreachBatch(epoch_writer(sink)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def request_feature_windows(requests: DataFrame, late: str = "7 days", window: str = "7 days",
+                            slide: str = "1 day") -> DataFrame:
+    """Accepted requests' cost growth per sliding window of receipt time.
+
+    Exact repeats are dropped under a watermark; validation is stateless and
+    runs per micro-batch row.
+    """
+    from panelcast.operators.requests import validate_requests
+
+    distinct = (requests.withWatermark("received_at", late)
+                .dropDuplicatesWithinWatermark(["request_id", "received_at", "body"]))
+    ok = validate_requests(distinct, dedupe=False).where(F.col("accepted"))
+    return (ok.groupBy(F.window("received_at", window, slide).alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_requests"),
+                 F.sum("construction_cost_yoy").alias("cost_sum"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "n_requests", "cost_sum"))
+
+
+def finish_feature_drift(windows: DataFrame, mean: float | None, std: float | None, constant: bool,
+                         n_baseline: int, threshold: float = config.FEATURE_DRIFT_Z) -> DataFrame:
+    """Mean cost growth per window and its z-score against the pre-break baseline.
+
+    The baseline is one row of statistics of the feature table, passed as
+    numbers; a constant baseline gives z 0.0 and under two rows NULL.
+    """
+    avg = F.col("cost_sum") / F.col("n_requests")
+    if n_baseline < 2 or mean is None:
+        z = F.lit(None).cast("double")
+    elif constant:
+        z = F.lit(0.0)
+    else:
+        z = (avg - F.lit(mean)) / F.lit(std)
+    return windows.select("window_start", "window_end", "n_requests", avg.alias("mean_cost_growth"),
+                          F.round(z, 3).alias("z_score"),
+                          F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("drift"))

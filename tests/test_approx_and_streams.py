@@ -127,3 +127,24 @@ def test_stream_scoring_equals_batch_across_restart(spark, sf_small, scratch):
     logged = spark.read.parquet(os.path.join(out, "prediction_log"))
     assert logged.count() == logged.select("id").distinct().count() == len(want)
     assert np.isfinite([v for r in got for v in r[2]]).all()
+
+
+def test_stream_feature_drift_matches_batch(spark, sf_small):
+    from panelcast.operators.drift import baseline_stats
+    from panelcast.operators.requests import validate_requests
+    from panelcast.sources.tables import read_table
+
+    got = {r["window_start"]: r for r in ST.stream_feature_drift(spark, sf_small).collect()}
+    ok = validate_requests(read_table(spark, sf_small, "forecast_requests")).where("accepted").toPandas()
+    b = baseline_stats(P.features(spark, sf_small)).first()
+    day = pd.to_datetime(ok["received_at"]).dt.floor("D")
+    want = {}
+    for k in range(7):
+        for start, g in ok.groupby(day - pd.Timedelta(days=k)):
+            want.setdefault(start, []).extend(g["construction_cost_yoy"].tolist())
+    assert len(got) == len(want)
+    for start, vals in want.items():
+        row = got[start.to_pydatetime()]
+        mean = sum(vals) / len(vals)
+        assert row["n_requests"] == len(vals) and math.isclose(row["mean_cost_growth"], mean, rel_tol=1e-9)
+        assert row["z_score"] == round((mean - b["__m"]) / b["__s"], 3)
