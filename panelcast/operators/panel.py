@@ -8,8 +8,6 @@ so the de-duplication and every later entity window share one shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from panelcast import config
 from panelcast.functions.arrays import abs_errors, array_mean, array_sum, common_length, record_mae
-from panelcast.functions.metrics import accuracy_aggs
 from panelcast.functions.periods import utc_date
 
 LOG_COLUMNS = ("id", "timestamp", "lga_code", "horizon_quarters", "predicted_values",

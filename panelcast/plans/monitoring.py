@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import config
-from panelcast.functions.arrays import abs_errors, array_sum, common_length
 from panelcast.functions.periods import quarter_start
 from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L

@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from panelcast.operators import lstm as K
 from panelcast.operators.requests import validate_requests

@@ -7,7 +7,6 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from panelcast.functions.growth import with_growth
 from panelcast.functions.periods import fiscal_period

@@ -9,7 +9,6 @@ from panelcast.plans import ingest as I
 from panelcast.plans import monitoring as M
 from panelcast.plans import panel as P
 from panelcast.plans import serving as S
-from panelcast.plans import streams as ST
 from tests.oracle import assert_matches
 
 CASES = [
