@@ -140,3 +140,14 @@ def test_release_without_measure_column(spark, scratch):
     assert sorted((r["lga_code"], r["quarter"], r["population"]) for r in panel.collect()) == [
         ("0001000", dt.date(2020, 4, 1), 1000.0), ("0001000", dt.date(2021, 4, 1), 1010.0)]
     assert [r["reject_reason"] for r in rejected.collect()] == ["code_without_digits"]
+
+
+def test_log_append_skips_logged_ids(spark, sf_small, scratch):
+    from panelcast.sources.prediction_log import append, read_log
+
+    path = os.path.join(scratch, "log")
+    records = tables.forecast_log(spark, sf_small).dropDuplicates(["id"]).orderBy("id").limit(50)
+    append(records, path)
+    append(records, path)
+    logged = read_log(spark, path)
+    assert logged.count() == logged.select("id").distinct().count() == 50
