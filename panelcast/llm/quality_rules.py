@@ -109,6 +109,15 @@ def _grow(values: pd.DataFrame, poor: np.ndarray, choices: list[Condition]) -> R
     return rule
 
 
+def _centred(rule: Rule, covered: pd.DataFrame) -> Rule:
+    """Move each threshold halfway towards the covered documents, so that the gap before them is shared."""
+    def moved(c: Condition) -> Condition:
+        nearest = covered[c.feature].min() if c.above else covered[c.feature].max()
+        return Condition(c.feature, c.above, float((c.threshold + nearest) / 2))
+
+    return tuple(map(moved, rule))
+
+
 def learn_rules(values: pd.DataFrame, poor: np.ndarray) -> list[Rule]:
     """An ordered list of rules that pick out poor documents, from one row of ``FEATURES`` per document.
 
@@ -131,7 +140,7 @@ def learn_rules(values: pd.DataFrame, poor: np.ndarray) -> list[Rule]:
         covered = _covered(rule, values) & left
         if not rule or (covered & unseen & poor).sum() < SUPPORT or worth(len(rule))[0] < PRECISION:
             break
-        rules.append(rule)
+        rules.append(_centred(rule, values[covered & poor]))
         left &= ~covered
     return rules
 
