@@ -70,7 +70,7 @@ def consolidate(valid: DataFrame, value_name: str, with_name: bool = True,
 
 def of_measure(measure: str):
     """Rows of one measure; a file without a measure column (NULL) holds only one."""
-    return F.coalesce(F.col("measure") == F.lit(measure), F.lit(True))
+    return (F.col("measure") == F.lit(measure)) | F.col("measure").isNull()
 
 
 def release_panel(rows: DataFrame, measure: str, value_name: str, with_name: bool = True,

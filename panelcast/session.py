@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -57,11 +54,6 @@ def workspace(spark: SparkSession, name: str = "panelcast") -> str:
     return f"{checkpoint_root(spark)}/{name}"
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name below the workspace for one run's output."""
-    return f"{workspace(spark)}/{purpose}/{uuid.uuid4().hex}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the checkpoint folder with the context so ``checkpoint()`` works."""
     sc = spark.sparkContext
@@ -69,10 +61,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for the few places that use the local file API."""
     if path.startswith("file://"):
@@ -82,12 +70,17 @@ def local_path(path: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any scheme works."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-    except Exception:
-        return os.path.exists(local_path(path))
+    """Whether a path exists, in any store Spark reaches. Storage errors are raised, not taken for absence."""
+    store, hadoop_path = _file_system(spark, path)
+    return bool(store.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    store, hadoop_path = _file_system(spark, path)
+    return bool(store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory())

@@ -70,7 +70,7 @@ def start_update_sink(agg: DataFrame, sink: str, checkpoint: str, name: str,
     return writer.start()
 
 
-def request_feature_windows(requests: DataFrame, late: str = "7 days", window: str = "7 days",
+def request_feature_windows(requests: DataFrame, late: str = "40 days", window: str = "7 days",
                             slide: str = "1 day") -> DataFrame:
     """Accepted requests' cost growth per sliding window of receipt time.
 

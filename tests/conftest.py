@@ -23,10 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "panelcast-tests", **{"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        folder = tempfile.mkdtemp(prefix="panelcast-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    session = build_session("local[4]", "panelcast-tests", **{
+        "spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="panelcast-tests-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -73,15 +73,15 @@ def test_rolling_window_sees_equal_timestamps(spark):
 def _drift_rows(spark):
     rows = []
     start = dt.date(2018, 1, 1)
-    values = [0.010 + 0.001 * i for i in range(16)] + [0.15, 0.18, 0.19, 0.20]
+    values = [0.02, 0.04, 0.06, 0.04, 0.5]  # four quarters before the break: mean 0.04, deviation 0.016330
     for i, v in enumerate(values):
         q = dt.date(start.year + (start.month - 1 + 3 * i) // 12, (start.month - 1 + 3 * i) % 12 + 1, 1)
-        rows.append((q, "a", "A", 100.0, v, 1 if i >= 16 else 0))
+        rows.append((q, "a", "A", 100.0, v, 1 if i >= 4 else 0))
     return spark.createDataFrame(rows, "quarter date, lga_code string, lga_name string, dwellings_approved double, "
                                        "construction_cost_yoy double, post_accord_2022 int")
 
 
-@pytest.mark.parametrize("current,z,flag", [(1.0, 206.366, True), (0.01, -1.575, False), (None, None, False)])
+@pytest.mark.parametrize("current,z,flag", [(0.09, 3.062, True), (0.03, -0.612, False), (None, None, False)])
 def test_feature_drift(spark, current, z, flag):
     row = D.feature_drift(_drift_rows(spark), current).first()
     assert row["cost_pressure_z_score"] == z and row["feature_drift_detected"] is flag
