@@ -6,9 +6,10 @@ signature. Bands of the signature propose pairs, whole shingle sets confirm
 them, and connected documents form a group.
 
 - Documents with equal shingle sets collapse into one class first.
-- In every band bucket all members are compared with the smallest member
-  only. Buckets whose members are still in different groups afterwards are
-  searched for the missing pairs, in blocks of bounded size.
+- In every band bucket all members are compared with one of them only: the one
+  that shares most buckets, which is usually the text the others derive from.
+- Buckets whose members are still in different groups afterwards are searched
+  for the missing links, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -84,6 +85,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_digest", "bands", "signature"])
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two shingle sets are similar enough to link their documents."""
+    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= PERCENT * (len(x) + len(y) - common)
+
+
 @lru_cache(maxsize=256)
 def _cached_set(text: str) -> np.ndarray:
     return shingle_set(text)
@@ -91,14 +100,7 @@ def _cached_set(text: str) -> np.ndarray:
 
 @F.pandas_udf(BooleanType())
 def _similar(texts: pd.Series, others: pd.Series) -> pd.Series:
-    def linked(a: str, b: str) -> bool:
-        x, y = _cached_set(a), _cached_set(b)
-        if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
-            return False
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * common >= PERCENT * (len(x) + len(y) - common)
-
-    return pd.Series([linked(a, b) for a, b in zip(texts, others)], dtype=bool)
+    return pd.Series([similar(_cached_set(a), _cached_set(b)) for a, b in zip(texts, others)], dtype=bool)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -111,34 +113,47 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(_similar("text_a", "text_b")).select("a", "b"))
 
 
-def _pairs_between(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different groups whose signatures agree well, between the two blocks that ``rows`` holds."""
+def _links_between(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different groups, found between the two blocks of one bucket that ``rows`` holds.
+
+    Signatures rule out most pairs, and whole shingle sets decide on the rest.
+    A pair that shares several buckets is looked at in the first one only.
+    """
     left = rows[rows["block"] == rows["low"]]
     right = rows[rows["block"] == rows["high"]]
     codes = np.frombuffer(b"".join(right["signature"]), np.uint8).reshape(len(right), -1)
-    sizes, groups, ids = (right[c].to_numpy() for c in ("n_shingles", "component", "doc_id"))
+    sizes, groups, ids, texts = (right[c].to_numpy() for c in ("n_shingles", "component", "doc_id", "text"))
+    sets: dict[int, np.ndarray] = {}
     found = []
-    for doc, size, group, sketch in zip(left["doc_id"], left["n_shingles"], left["component"], left["signature"]):
-        equal = (codes == np.frombuffer(sketch, np.uint8)).mean(axis=1)
-        near = ((equal >= LEAST_EQUAL) & (groups != group)
-                & (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)))
-        found += [(max(doc, other), min(doc, other)) for other in ids[near]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
-
-
-def _missing_pairs(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs worth comparing in buckets that still hold members of several groups."""
+    for doc, size, group, sketch, text, slot in zip(*(left[c] for c in ("doc_id", "n_shingles", "component", "signature", "text", "slot"))):
+        near = np.flatnonzero((groups != group) & (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)))
+        equal = codes[near] == np.frombuffer(sketch, np.uint8)
+        first = equal.reshape(len(near), 2 * HASHES // ROWS, ROWS).all(axis=2).argmax(axis=1) == slot
+        for i in near[first & (equal.mean(axis=1) >= LEAST_EQUAL)]:
+            other = ids[i]
+            for key, value in ((doc, text), (other, texts[i])):
+                if key not in sets:
+                    sets[key] = shingle_set(value)
+            if similar(sets[doc], sets[other]):
+                found.append((max(doc, other), min(doc, other)))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _missing_links(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links in buckets that still hold members of several groups."""
     placed = saved(members.join(groups, "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")), "near-members")
     mixed = saved(placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("first"),
                                              F.max("component").alias("last"))
                   .where("first < last").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "near-mixed")
-    sides = (placed.join(mixed, "band").join(classes.select("doc_id", "n_shingles", "signature"), "doc_id")
+    open_members = saved(placed.join(mixed, "band"), "near-open")
+    texts = saved(with_keys(docs, open_members.select("doc_id").distinct(), "doc_id"), "near-texts")
+    sides = (open_members.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id").join(texts, "doc_id")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return (sides.select("band", "low", "high", "block", "doc_id", "n_shingles", "component", "signature")
-            .groupBy("band", "low", "high").applyInPandas(_pairs_between, "a bigint, b bigint").distinct())
+    return (sides.select("band", "slot", "low", "high", "block", "doc_id", "n_shingles", "component", "signature", "text")
+            .groupBy("band", "low", "high").applyInPandas(_links_between, "a bigint, b bigint").distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -158,14 +173,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("least"))
                     .select("set_digest", "least.*"), "near-classes")
 
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    buckets = saved(banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n"))
-                    .where("n > 1").select("band", "pivot"), "near-buckets")
+    banded = classes.select("doc_id", F.posexplode("bands").alias("slot", "band"))
+    buckets = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-buckets")
     members = saved(banded.join(buckets, "band"), "near-bucketed")
-    stars = saved(confirmed(members.where("doc_id > pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-                            .distinct(), docs), "near-links")
+    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    pivots = saved(members.join(scores, "doc_id").groupBy("band").agg(F.max(F.struct("score", (-F.col("doc_id")).alias("order"))).alias("best"))
+                   .select("band", (-F.col("best.order")).alias("pivot")), "near-pivots")
+    stars = saved(confirmed(members.join(pivots, "band").where("doc_id <> pivot").select(
+        F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct(), docs), "near-links")
     groups = connected_components(stars)
-    missing = saved(confirmed(_missing_pairs(members.select("band", "doc_id"), classes, groups), docs), "near-links")
+    missing = saved(_missing_links(members.select("band", "slot", "doc_id"), classes, groups, docs), "near-links")
     if not missing.isEmpty():
         groups = connected_components(stars.union(missing))
 
