@@ -1,15 +1,16 @@
-"""Text quality by a character n-gram model with modified Kneser-Ney smoothing.
-
-Characters fall into 32 classes and the model looks at four of them at a time,
-so it has 32**4 probabilities however large the corpus is. Every trusted text
-is counted, each partition on its own shard of the corpus, and the shards'
-counts are summed by n-gram. Documents much less likely than trusted text of
-their language are rejected.
+"""Text quality by a character n-gram model with interpolated modified Kneser-Ney smoothing.
+
+The model is a table: a row for every n-gram of the trusted texts, and one for
+what each context leaves to n-grams not seen after it. It grows with the corpus
+and never leaves Spark. Documents are dealt into shards of bounded size. Each
+shard's distinct n-grams are joined with the table, and the shard's documents
+are scored from the rows that come back. Documents much less likely than
+trusted text of their language are rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,110 +21,159 @@ from pyspark.sql import functions as F
 from panelcast.llm.tables import saved, with_keys
 from panelcast.workers import ship_package
 
-ORDER, CLASSES = 4, 32
+#: Characters in an n-gram, and the bits that each takes in an n-gram's number, the last character lowest.
+ORDER, BITS = 4, 12
+#: Characters up to this one count as themselves; later ones share the remaining numbers.
+OWN, CLASSES = 3072, 1 << BITS
+#: Above an n-gram's number in a key of the model: its length, or this plus the length of what follows a context.
+KEY, LEFT_OVER = 1 << (ORDER * BITS), 8
 #: Share of trusted texts of a language that stay under its threshold.
 QUANTILE = 0.995
-#: Characters scored at a time.
-PIECE = 1 << 20
-
-
-def _class_table() -> np.ndarray:
-    """Class by code point below 128: a-z, space, digit, sentence mark, capital, other."""
-    table = np.full(129, 31, np.uint8)
-    table[[ord(c) for c in " \t\n\r\v\f"]] = 26
-    table[ord("0"): ord("9") + 1] = 27
-    table[[ord(c) for c in ".,;:!?'\"()-"]] = 28
-    table[ord("A"): ord("Z") + 1] = 29
-    table[ord("a"): ord("z") + 1] = np.arange(26)
-    table[128] = 30  # every character beyond ASCII
-    return table
-
-
-_TABLE = _class_table()
-
-
-def ngram_codes(text: str) -> np.ndarray:
-    """The number of each four-class sequence in ``text``, after three spaces."""
-    points = np.frombuffer(("   " + text).encode("utf-32-le"), np.uint32)
-    classes = _TABLE[np.minimum(points, 128)].astype(np.int64)
-    return ((classes[:-3] * CLASSES + classes[1:-2]) * CLASSES + classes[2:-1]) * CLASSES + classes[3:]
-
-
-def _pieces(text: str | None) -> Iterator[np.ndarray]:
-    for start in range(0, len(text or ""), PIECE):
-        yield ngram_codes(text[start: start + PIECE])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    for batch in batches:
-        for text in batch.column(0):
-            for codes in _pieces(text.as_py()):
-                np.add.at(counts, codes, 1)
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["ngram", "n"])
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+#: Characters in a shard on average, and those numbered at a time.
+SHARD, PIECE = 1 << 24, 1 << 22
+
+
+def ngrams(text: str | None) -> Iterator[np.ndarray]:
+    """The number of the n-gram that ends at each character, piece by piece; a text starts after spaces."""
+    text = text or ""
+    for start in range(0, len(text), PIECE):
+        part = text[max(start - ORDER + 1, 0): start + PIECE]
+        part = part if start else " " * (ORDER - 1) + part
+        points = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.int64)
+        points = np.where(points < OWN, points, OWN + points % (CLASSES - OWN))
+        codes = points[: len(points) - ORDER + 1]
+        for i in range(1, ORDER):
+            codes = codes << BITS | points[i: len(points) - ORDER + 1 + i]
+        yield codes
+
+
+def _counted(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams and their counts, for about ``PIECE`` characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        for codes in ngrams(text):
+            held.append(codes)
+            size += len(codes)
+            if size >= PIECE:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held, size = [], 0
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for codes, counts in _counted(text.as_py() for batch in batches for text in batch.column(0)):
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts, pa.int64())], names=["gram", "n"])
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What is taken from counts of 1, of 2, and of 3 or more, given how many n-grams have counts of 1 to 4."""
+    n1, n2, n3, n4 = (max(n, 1) for n in (n1, n2, n3, n4))
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
+    return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.95, 1.9, 2.9]).tolist()
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of each last class given the three before it, from the counts of all sequences.
+def train(texts: DataFrame) -> DataFrame:
+    """The model of the column ``text`` of every row: ``key`` and the logarithm ``value``.
 
-    Lower orders count the distinct classes that come before a sequence. Each
-    order's discounted mass goes to the next lower one, at last to equal shares.
+    The longest n-grams are counted as they occur, shorter ones by the distinct
+    characters before them. Each length's discounted mass goes to the next
+    shorter one, at last to equal shares.
     """
-    orders = [counts.reshape((CLASSES,) * ORDER)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for n in reversed(orders):
-        taken = _discounts(n)[np.minimum(n, 3)]
-        total = n.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        lower = np.where(total > 0, (n - taken) / seen + taken.sum(axis=-1, keepdims=True) / seen * lower, lower)
-    return lower.ravel()
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """Log probabilities by n-gram number, from the column ``text`` of every row."""
     ship_package(texts.sparkSession)
-    summed = (texts.select("text").mapInArrow(_count, "ngram bigint, n bigint")
-              .groupBy("ngram").agg(F.sum("n").alias("n")).toPandas())  # at most 32**4 rows
-    counts = np.zeros(CLASSES ** ORDER, np.int64)
-    counts[summed["ngram"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
-    return np.log(kneser_ney(counts)).astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    levels = [saved(texts.select("text").mapInArrow(_counts, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")]
+    for length in range(ORDER - 1, 0, -1):
+        suffix = F.col("gram").bitwiseAND((1 << length * BITS) - 1)
+        levels.append(saved(levels[-1].groupBy(suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "ngrams"))
+
+    shorter, rows = None, []
+    for length, level in enumerate(reversed(levels), 1):
+        once, twice, more = discounts(*level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+        level = (level.withColumn("taken", F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more))
+                 .withColumn("context", F.shiftright("gram", BITS)))
+        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("left_over"))
+        level = level.join(contexts, "context")
+        if shorter is None:
+            level = level.withColumn("lower", F.lit(1 / CLASSES))
+        else:
+            level = level.withColumn("suffix", F.col("gram").bitwiseAND((1 << (length - 1) * BITS) - 1)).join(
+                shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
+        shorter = saved(level.select("gram", F.expr("(n - taken) / total + left_over * lower").alias("p")), "ngram-shares")
+        rows += [shorter.select((F.col("gram") + length * KEY).alias("key"), F.ln("p").cast("float").alias("value")),
+                 contexts.select((F.col("context") + (LEFT_OVER + length) * KEY).alias("key"), F.ln("left_over").cast("float").alias("value"))]
+    model = rows[0]
+    for more_rows in rows[1:]:
+        model = model.union(more_rows)
+    return saved(model, "ngram-model")
+
+
+def _keys(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The model's keys of the last ``length`` characters of n-grams, and of the contexts in them."""
+    ends = grams & ((1 << length * BITS) - 1)
+    return ends + length * KEY, (ends >> BITS) + (LEFT_OVER + length) * KEY
+
+
+def log_probabilities(grams: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Of each n-gram's last character after the others, from the model's rows in the order of their keys."""
+    def found(wanted: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], np.nan)
+
+    result = np.full(len(grams), -np.log(CLASSES))
+    for length in range(1, ORDER + 1) if len(keys) else ():
+        seen, left_over = map(found, _keys(grams, length))
+        result = np.where(np.isnan(seen), np.nan_to_num(left_over) + result, seen)
+    return result
+
+
+def _distinct(texts: Iterable[str | None]) -> np.ndarray:
+    grams = np.empty(0, np.int64)
+    for codes, _ in _counted(texts):
+        grams = np.union1d(grams, codes)
+    return grams
+
+
+def _wanted(docs: pd.DataFrame) -> pd.DataFrame:
+    """The keys that a shard's documents need."""
+    grams = _distinct(docs["text"])
+    keys = np.unique(np.concatenate([k for length in range(1, ORDER + 1) for k in _keys(grams, length)]))
+    return pd.DataFrame({"shard": docs["shard"].iloc[0], "key": keys})
+
+
+def _scored(rows: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+    """Perplexities of a shard's documents from the model's rows for it."""
+    rows = rows.sort_values("key")
+    grams = _distinct(docs["text"])
+    logs = log_probabilities(grams, rows["key"].to_numpy(np.int64), rows["value"].to_numpy(np.float64))
+
+    def perplexity(text: str | None) -> float | None:
+        total = sum(float(logs[np.searchsorted(grams, codes)].sum()) for codes in ngrams(text))
+        return float(np.exp(-total / len(text))) if text else None
+
+    return docs[["doc_id", "lang"]].assign(perplexity=[perplexity(t) for t in docs["text"]])
+
+
+def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``lang`` and the ``perplexity`` of every whole text; null for texts without characters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> float | None:
-            total = sum(float(shared.value[codes].sum(dtype=np.float64)) for codes in _pieces(text))
-            return float(np.exp(-total / len(text))) if text else None
-
-        return pd.Series([one(t) for t in texts], dtype=float)
-
-    return docs.select("doc_id", "lang", F.pandas_udf(score, "double").asNondeterministic()("text").alias("perplexity"))
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text")
+    shards = (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // SHARD + 1
+    # Both uses below share one shuffle of the texts.
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    rows = sharded.groupBy("shard").applyInPandas(_wanted, "shard bigint, key bigint").join(model, "key").select("shard", "key", "value")
+    return rows.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInPandas(_scored, "doc_id bigint, lang string, perplexity double")
 
 
 def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Compare every document with trusted text of its language.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``. Documents labelled with
-    ``quality`` 1 and not ``toxic`` are trusted. Returns ``doc_id``,
+    ``docs`` has ``doc_id`` (bigint), ``text`` and ``lang``. Documents labelled
+    with ``quality`` 1 and not ``toxic`` are trusted. Returns ``doc_id``,
     ``perplexity``, ``threshold`` and ``kept``, one row per input row. A
     language without trusted text gets the threshold of all languages, and so
     do documents of null language. Null and empty texts have no perplexity and
     aren't kept. With no trusted text at all, everything else is kept.
     """
-    ship_package(docs.sparkSession)
     trusted = saved(labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
                     .where("doc_id IS NOT NULL AND quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id"), "trusted")
     docs = docs.select("doc_id", "text", "lang")
@@ -131,8 +181,7 @@ def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = with_keys(scores, trusted, "doc_id").where("perplexity IS NOT NULL")
     quantile = F.percentile_approx("perplexity", QUANTILE, 10_000)
     by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_language"))
-    overall = known.agg(quantile.alias("of_all"))
-    return (scores.join(by_language, "lang", "left").crossJoin(F.broadcast(overall))  # a single row
-            .withColumn("threshold", F.coalesce("of_language", "of_all"))
+    of_all = F.lit(known.agg(quantile).first()[0]).cast("double")
+    return (scores.join(by_language, "lang", "left").withColumn("threshold", F.coalesce("of_language", of_all))
             .select("doc_id", "perplexity", "threshold", F.expr(
                 "perplexity IS NOT NULL AND (threshold IS NULL OR perplexity <= threshold)").alias("kept")))
