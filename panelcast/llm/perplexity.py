@@ -180,8 +180,8 @@ def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores = saved(perplexities(docs, train(with_keys(docs, trusted, "doc_id"))), "perplexities")
     known = with_keys(scores, trusted, "doc_id").where("perplexity IS NOT NULL")
     quantile = F.percentile_approx("perplexity", QUANTILE, 10_000)
-    by_language = known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_language"))
+    by_language = saved(known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_language")), "thresholds")
     of_all = F.lit(known.agg(quantile).first()[0]).cast("double")
-    return (scores.join(by_language, "lang", "left").withColumn("threshold", F.coalesce("of_language", of_all))
+    return (with_keys(scores, by_language, "lang", "left").withColumn("threshold", F.coalesce("of_language", of_all))
             .select("doc_id", "perplexity", "threshold", F.expr(
                 "perplexity IS NOT NULL AND (threshold IS NULL OR perplexity <= threshold)").alias("kept")))
