@@ -168,7 +168,8 @@ def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Compare every document with trusted text of its language.
 
     ``docs`` has ``doc_id`` (bigint), ``text`` and ``lang``. Documents labelled
-    with ``quality`` 1 and not ``toxic`` are trusted. Returns ``doc_id``,
+    with ``quality`` 1 and not ``toxic`` are trusted: by the hash of their ids, one
+    half trains the model and the other sets the thresholds. Returns ``doc_id``,
     ``perplexity``, ``threshold`` and ``kept``, one row per input row. A
     language without trusted text gets the threshold of all languages, and so
     do documents of null language. Null and empty texts have no perplexity and
@@ -177,8 +178,9 @@ def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = saved(labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
                     .where("doc_id IS NOT NULL AND quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id"), "trusted")
     docs = docs.select("doc_id", "text", "lang")
-    scores = saved(perplexities(docs, train(with_keys(docs, trusted, "doc_id"))), "perplexities")
-    known = with_keys(scores, trusted, "doc_id").where("perplexity IS NOT NULL")
+    learned = F.xxhash64("doc_id") > 0  # a text that the model was trained on looks likelier than new ones as good
+    scores = saved(perplexities(docs, train(with_keys(docs, trusted.where(learned), "doc_id"))), "perplexities")
+    known = with_keys(scores, trusted.where(~learned), "doc_id").where("perplexity IS NOT NULL")
     quantile = F.percentile_approx("perplexity", QUANTILE, 10_000)
     by_language = saved(known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_language")), "thresholds")
     of_all = F.lit(known.agg(quantile).first()[0]).cast("double")
