@@ -16,6 +16,7 @@ from panelcast.functions.periods import quarter_start
 from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L
 from panelcast.operators.panel import clean_series
+from panelcast.plans.models import served_log_path
 from panelcast.plans.panel import FEATURE_TABLE_SQL, features
 from panelcast.sources import prediction_log as log_store
 from panelcast.sources import tables
@@ -54,6 +55,11 @@ def approx_daily_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.approx_daily_regions(_log(spark, data_dir))
 
 
+def served_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast that the batch, nightly and stream jobs have logged."""
+    return log_store.read_log(spark, served_log_path(spark, data_dir))
+
+
 def trailing_mae_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.trailing_mae(_log(spark, data_dir), ["model_version"])
 
@@ -85,16 +91,19 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, out_path: str | N
     return log_store.compact(spark, _log(spark, data_dir), path, store_path(spark, data_dir, "staging/log"))
 
 
-def score_logged_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_logged_forecasts(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Score logged forecasts that lack actuals against realised approvals.
 
+    ``log`` defaults to the delivered log; pass ``served_log`` to score what
+    the jobs here have forecast.
+
     A forecast logged at time t covers the quarters after t's quarter: step k
     is ``quarter_start(t) + 3k months``. Realised values come from the
     cleaned approvals panel; each (record, step) with a realised value is a
     pair. One row per record without actuals, with the realised list (in step
     order, NULL where not yet known), the number of scored pairs and their MAE.
     """
-    recs = L.distinct_records(_log(spark, data_dir)).where(F.col("actual_values").isNull())
+    recs = L.distinct_records(log or _log(spark, data_dir)).where(F.col("actual_values").isNull())
     steps = recs.select(
         "id", "lga_code", "model_version", "timestamp",
         F.posexplode("predicted_values").alias("__i", "prediction"),

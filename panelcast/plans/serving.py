@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import runs as R
 from panelcast.operators.requests import validate_requests as validate
 from panelcast.sources import tables
+from panelcast.sources.run_tracking import set_alias
 from panelcast.sources.store import materialize, store_path
 
 
@@ -38,10 +39,7 @@ def best_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_champion(spark: SparkSession, data_dir: str, alias_path: str | None = None) -> DataFrame:
     """Both picks; the lowest-MAE pick is written as the champion alias."""
     picks = R.select_champion(tables.run_metrics(spark, data_dir))
-    path = alias_path or store_path(spark, data_dir, "model_aliases")
-    (picks.where(F.col("criterion") == "lowest_mae")
-     .select(F.lit("champion").alias("alias"), "version", "run_id")
-     .coalesce(1).write.mode("overwrite").parquet(path))
+    set_alias(picks.where(F.col("criterion") == "lowest_mae"), alias_path or store_path(spark, data_dir, "model_aliases"))
     return picks
 
 
