@@ -6,6 +6,10 @@ and never leaves Spark. Documents are dealt into shards of bounded size. Each
 shard's distinct n-grams are joined with the table, and the shard's documents
 are scored from the rows that come back. Documents much less likely than
 trusted text of their language are rejected.
+
+A second model, of toxic texts, finds what an average hides: a few insults in
+ordinary prose. Documents that it explains much better than the first one does
+are rejected too, whether as a whole or in a single short passage.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ OWN, CLASSES = 3072, 1 << BITS
 KEY, LEFT_OVER = 1 << (ORDER * BITS), 8
 #: Share of trusted texts of a language that stay under its threshold.
 QUANTILE = 0.995
+#: Characters in a passage that is judged on its own.
+WINDOW = 12
+#: What documents are judged by; trusted text sets a threshold for each.
+MEASURES = ["perplexity", "toxic_mean", "toxic_peak"]
 #: Characters in a shard on average, and those numbered at a time.
 SHARD, PIECE = 1 << 24, 1 << 22
 
@@ -140,50 +148,99 @@ def _wanted(docs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": docs["shard"].iloc[0], "key": keys})
 
 
+def passage_peak(pieces: Iterable[np.ndarray]) -> float:
+    """The largest sum of up to ``WINDOW`` values in a row, which may lie in two pieces."""
+    peak, before = -np.inf, np.zeros(WINDOW)
+    for piece in pieces:
+        values = np.concatenate((before, piece))
+        sums = np.cumsum(values)
+        peak = max(peak, float((sums[WINDOW:] - sums[:-WINDOW]).max()))
+        before = values[-WINDOW:]
+    return peak
+
+
 def _scored(rows: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
-    """Perplexities of a shard's documents from the model's rows for it."""
+    """The measures of a shard's documents from the models' rows for it."""
     rows = rows.sort_values("key")
     grams = _distinct(docs["text"])
-    logs = log_probabilities(grams, rows["key"].to_numpy(np.int64), rows["value"].to_numpy(np.float64))
 
-    def perplexity(text: str | None) -> float | None:
-        total = sum(float(logs[np.searchsorted(grams, codes)].sum()) for codes in ngrams(text))
-        return float(np.exp(-total / len(text))) if text else None
+    def logs_by(column: str) -> np.ndarray:
+        own = rows[rows[column].notna()]
+        return log_probabilities(grams, own["key"].to_numpy(np.int64), own[column].to_numpy(np.float64))
+
+    logs = logs_by("value")
+    excess = logs_by("toxic_value") - logs if rows["toxic_value"].notna().any() else None
+
+    def measures(text: str | None) -> tuple[float | None, float | None, float | None]:
+        if not text:
+            return None, None, None
+        total, toxic_total = 0.0, 0.0
 
-    return docs[["doc_id", "lang"]].assign(perplexity=[perplexity(t) for t in docs["text"]])
+        def pieces() -> Iterator[np.ndarray]:
+            nonlocal total, toxic_total
+            for codes in ngrams(text):
+                at = np.searchsorted(grams, codes)
+                total += float(logs[at].sum())
+                if excess is not None:
+                    toxic_total += float(excess[at].sum())
+                    yield excess[at]
 
+        peak = passage_peak(pieces())
+        perplexity = float(np.exp(-total / len(text)))
+        return (perplexity, None, None) if excess is None else (perplexity, toxic_total / len(text), peak)
 
-def perplexities(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang`` and the ``perplexity`` of every whole text; null for texts without characters."""
+    return docs[["doc_id", "lang"]].assign(**dict(zip(MEASURES, zip(*map(measures, docs["text"])))))
+
+
+def perplexities(docs: DataFrame, model: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``lang`` and the ``perplexity`` of every whole text; null for texts without characters.
+
+    With a model of ``toxic`` texts, ``toxic_mean`` says how much likelier a
+    character is under it on average (difference of logarithms), and
+    ``toxic_peak`` how much likelier the passage is that speaks most for it.
+    Both are null without that model, or if it is empty.
+    """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text")
     shards = (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // SHARD + 1
+    if toxic is None:
+        models = model.withColumn("toxic_value", F.lit(None).cast("float"))
+    else:
+        models = model.join(toxic.withColumnRenamed("value", "toxic_value"), "key", "full")
     # Both uses below share one shuffle of the texts.
     sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-    rows = sharded.groupBy("shard").applyInPandas(_wanted, "shard bigint, key bigint").join(model, "key").select("shard", "key", "value")
-    return rows.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInPandas(_scored, "doc_id bigint, lang string, perplexity double")
+    rows = (sharded.groupBy("shard").applyInPandas(_wanted, "shard bigint, key bigint").join(models, "key")
+            .select("shard", "key", "value", "toxic_value"))
+    return rows.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInPandas(
+        _scored, "doc_id bigint, lang string, " + ", ".join(f"{name} double" for name in MEASURES))
 
 
 def perplexity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Compare every document with trusted text of its language.
+    """Compare every document with trusted and with toxic text.
 
     ``docs`` has ``doc_id`` (bigint), ``text`` and ``lang``. Documents labelled
     with ``quality`` 1 and not ``toxic`` are trusted: by the hash of their ids, one
-    half trains the model and the other sets the thresholds. Returns ``doc_id``,
-    ``perplexity``, ``threshold`` and ``kept``, one row per input row. A
-    language without trusted text gets the threshold of all languages, and so
+    half trains the model and the other sets the thresholds. The same half of
+    those labelled ``toxic`` trains the toxic model. Returns ``doc_id``,
+    ``perplexity``, ``threshold``, ``kept`` and ``toxic``, one row per input row;
+    ``toxic`` says that the text is too much like toxic ones to be kept. A
+    language without trusted text gets the thresholds of all languages, and so
     do documents of null language. Null and empty texts have no perplexity and
     aren't kept. With no trusted text at all, everything else is kept.
     """
-    trusted = saved(labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-                    .where("doc_id IS NOT NULL AND quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id"), "trusted")
+    marked = saved(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+                   .selectExpr("doc_id", "coalesce(toxic, 0) = 1 AS toxic", "quality = 1 AS good").where("toxic OR good"), "marked")
+    trusted, toxic = marked.where("NOT toxic").select("doc_id"), marked.where("toxic").select("doc_id")
     docs = docs.select("doc_id", "text", "lang")
-    learned = F.xxhash64("doc_id") > 0  # a text that the model was trained on looks likelier than new ones as good
-    scores = saved(perplexities(docs, train(with_keys(docs, trusted.where(learned), "doc_id"))), "perplexities")
+    learned = F.xxhash64("doc_id") > 0  # a text that a model was trained on looks likelier than new ones like it
+    models = [train(with_keys(docs, ids.where(learned), "doc_id")) for ids in (trusted, toxic)]
+    scores = saved(perplexities(docs, *models), "perplexities")
     known = with_keys(scores, trusted.where(~learned), "doc_id").where("perplexity IS NOT NULL")
-    quantile = F.percentile_approx("perplexity", QUANTILE, 10_000)
-    by_language = saved(known.where("lang IS NOT NULL").groupBy("lang").agg(quantile.alias("of_language")), "thresholds")
-    of_all = F.lit(known.agg(quantile).first()[0]).cast("double")
-    return (with_keys(scores, by_language, "lang", "left").withColumn("threshold", F.coalesce("of_language", of_all))
-            .select("doc_id", "perplexity", "threshold", F.expr(
-                "perplexity IS NOT NULL AND (threshold IS NULL OR perplexity <= threshold)").alias("kept")))
+    quantiles = [F.percentile_approx(name, QUANTILE, 10_000).alias(f"{name}_limit") for name in MEASURES]
+    by_language = saved(known.where("lang IS NOT NULL").groupBy("lang").agg(*quantiles), "thresholds")
+    of_all = known.agg(*quantiles).first()
+    judged = with_keys(scores, by_language, "lang", "left").withColumns({
+        f"{name}_limit": F.coalesce(f"{name}_limit", F.lit(of_all[f"{name}_limit"]).cast("double")) for name in MEASURES})
+    return (judged.withColumn("toxic", F.expr("coalesce(toxic_mean > toxic_mean_limit, false) OR coalesce(toxic_peak > toxic_peak_limit, false)"))
+            .select("doc_id", "perplexity", F.col("perplexity_limit").alias("threshold"), F.expr(
+                "perplexity IS NOT NULL AND (perplexity_limit IS NULL OR perplexity <= perplexity_limit) AND NOT toxic").alias("kept"), "toxic"))
