@@ -29,6 +29,7 @@ SENSITIVE = ("credential", "private", "passphrase", "password", "passwd", "secre
              "access_key", "accesskey", "auth", "bearer", "signature", "pwd")
 _SENSITIVE_BYTES = tuple(word.encode() for word in SENSITIVE)
 _NEAR = re.compile("(?:" + "|".join(map(re.escape, SENSITIVE)) + r")[^\n]{0,80}", re.I | re.A)
+_START = re.compile(r"[A-Za-z0-9+/_.=-]{16}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 #: What code and configuration name things; primes the compressor beside the surrounding text.
 IDENTIFIERS = b"""access account address application authorization background bearer client certificate change config
@@ -43,6 +44,8 @@ localhost example.com http:// https:// www. .com .org .json .html .yaml 01234567
 SURROUNDINGS = 2000
 #: Marginal compressed bytes per character from which a string counts as incompressible.
 NOVELTY = 0.85
+#: Longest piece that is compressed at once; in longer ones, the compressor profits from letters being fewer than bytes.
+PIECE = 64
 
 Span = tuple[int, int, int]
 
@@ -54,17 +57,23 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))) / len(candidate)
 
 
+def _incompressible(text: str, start: int, end: int) -> bool:
+    """Whether any piece of ``text[start:end]`` is new beside what surrounds the whole."""
+    around = text[max(0, start - SURROUNDINGS): start] + text[end: end + SURROUNDINGS]
+    pieces = -(-(end - start) // PIECE)
+    cuts = [start + (end - start) * i // pieces for i in range(pieces + 1)]
+    return any(novelty(text[a:b], around) >= NOVELTY for a, b in zip(cuts, cuts[1:]))
+
+
 def _novel(text: str, known: list[Span]) -> list[Span]:
     found: dict[int, Span] = {}
     for near in _NEAR.finditer(text):
-        for match in _CANDIDATE.finditer(text, near.start(), min(near.end() + 200, len(text))):
-            start, end = match.span()
-            if (start >= near.end() or start in found or not re.search("[0-9]", match[0]) or not re.search("[A-Za-z]", match[0])
-                    or any(start < e and s < end for s, e, _ in known)):
-                continue
-            around = text[max(0, start - SURROUNDINGS): start] + text[end: end + SURROUNDINGS]
-            if novelty(match[0], around) >= NOVELTY:
-                found[start] = (start, end, 3)
+        at = near.start()
+        while at < near.end() and (begun := _START.search(text, at, min(near.end() + 15, len(text)))):
+            start, at = _CANDIDATE.match(text, begun.start()).span()
+            if (start not in found and re.search("[0-9]", text[start:at]) and re.search("[A-Za-z]", text[start:at])
+                    and not any(start < e and s < at for s, e, _ in known) and _incompressible(text, start, at)):
+                found[start] = (start, at, 3)
     return list(found.values())
 
 
