@@ -19,16 +19,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_rules.good_documents(docs, read(spark, data_dir, "labels"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells rows apart, as ids can be missing or repeated; written, so that it never changes."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; rows that repeat an id count as one."""
-    extra = saved(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "extra-copies")
-    return with_keys(docs, extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group; one without an id only if none has one."""
+    numbered = _numbered(docs)
+    groups = saved(near_duplicates.near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias("row_key"), "component_id"), "near-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = (groups.join(numbered.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
+    extra = saved(groups.select("row_key").join(first, "row_key", "left_anti"), "extra-copies")
+    return with_keys(numbered, extra, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    leaks = decontamination.benchmark_leaks(docs, read(spark, data_dir, "benchmark"))
-    return with_keys(docs, saved(leaks.select("doc_id").distinct(), "leaking"), "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(docs)
+    leaks = decontamination.benchmark_leaks(_by_row(numbered), read(spark, data_dir, "benchmark"))
+    leaking = saved(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
+    return with_keys(numbered, leaking, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
