@@ -24,13 +24,23 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: One of these stands in every match of ``_ASSIGN``, in lower case.
 _ASSIGNED = (b"password", b"passwd", b"secret", b"token", b"api")
 
-#: Words that make the rest of their line sensitive.
+#: Words that make what follows sensitive.
 SENSITIVE = ("credential", "private", "passphrase", "password", "passwd", "secret", "token", "apikey", "api_key", "api-key",
              "access_key", "accesskey", "auth", "bearer", "signature", "pwd")
 _SENSITIVE_BYTES = tuple(word.encode() for word in SENSITIVE)
-_NEAR = re.compile("(?:" + "|".join(map(re.escape, SENSITIVE)) + r")[^\n]{0,80}", re.I | re.A)
-_START = re.compile(r"[A-Za-z0-9+/_.=-]{16}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_WORD = re.compile("|".join(map(re.escape, SENSITIVE)), re.I | re.A)
+#: How far a word reaches in its line.
+_REST = re.compile(r"[^\n]{0,80}")
+_RUN = "[A-Za-z0-9+/_.=-]"
+#: Line ends, also as they are written inside strings.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+_LINE_END = r"""(?=[\x20\t]*(?:\r?\n|(?:\\r)?\\n|["']|\Z))"""
+#: From a line's end to key material that fills a line below it, past headers and blank lines.
+_BELOW = re.compile(rf"(?:\r?\n[A-Za-z-]+:\x20[^\n]*)*+(?:{_BREAK})+(?={_RUN}{{16,}}+{_LINE_END})")
+#: Where a string starts; the letter of a written-out line end isn't part of it.
+_START = re.compile(rf"(?:(?<!\\)|(?![nrt])){_RUN}{{16}}")
+#: A string with the lines of key material below it, and the short last line of a key.
+_CANDIDATE = re.compile(rf"{_RUN}{{16,}}+(?:{_BREAK}{_RUN}{{16,}}+{_LINE_END})*+(?:{_BREAK}{_RUN}++(?={_BREAK}-----END))?")
 #: What code and configuration name things; primes the compressor beside the surrounding text.
 IDENTIFIERS = b"""access account address application authorization background bearer client certificate change config
 configuration connection container content context count credential current customer database default description development
@@ -57,6 +67,14 @@ def novelty(candidate: str, surroundings: str) -> float:
     return (len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))) / len(candidate)
 
 
+def _irregular(candidate: str) -> bool:
+    """Whether a string can be a key: it has digits, or capitals where words and names made of words have none."""
+    if re.search("[0-9]", candidate):
+        return re.search("[A-Za-z]", candidate) is not None
+    return 2 * max(len(re.findall(pair, candidate)) for pair in ("[a-z](?=[a-z])", "[A-Z](?=[A-Z])")) < len(candidate) - 1 and (
+        re.search("[a-z]", candidate) is not None and re.search("[A-Z]", candidate) is not None)
+
+
 def _incompressible(text: str, start: int, end: int) -> bool:
     """Whether any piece of ``text[start:end]`` is new beside what surrounds the whole."""
     around = text[max(0, start - SURROUNDINGS): start] + text[end: end + SURROUNDINGS]
@@ -65,16 +83,33 @@ def _incompressible(text: str, start: int, end: int) -> bool:
     return any(novelty(text[a:b], around) >= NOVELTY for a, b in zip(cuts, cuts[1:]))
 
 
+def _sensitive_ranges(text: str) -> list[list[int]]:
+    """Where candidates may start: after every sensitive word, overlapping ranges merged."""
+    ranges: list[list[int]] = []
+    for word in _WORD.finditer(text):
+        end = _REST.match(text, word.end()).end()
+        below = _BELOW.match(text, end - text.endswith("\r", word.end(), end))
+        end = below.end() + 1 if below else end
+        if ranges and word.start() <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], end)
+        else:
+            ranges.append([word.start(), end])
+    return ranges
+
+
 def _novel(text: str, known: list[Span]) -> list[Span]:
-    found: dict[int, Span] = {}
-    for near in _NEAR.finditer(text):
-        at = near.start()
-        while at < near.end() and (begun := _START.search(text, at, min(near.end() + 15, len(text)))):
-            start, at = _CANDIDATE.match(text, begun.start()).span()
-            if (start not in found and re.search("[0-9]", text[start:at]) and re.search("[A-Za-z]", text[start:at])
-                    and not any(start < e and s < at for s, e, _ in known) and _incompressible(text, start, at)):
-                found[start] = (start, at, 3)
-    return list(found.values())
+    found, at = [], 0
+    for first, last in _sensitive_ranges(text):
+        at = max(at, first)
+        while at < last and (begun := _START.search(text, at, min(last + 15, len(text)))):
+            start, end = _CANDIDATE.match(text, begun.start()).span()
+            if inside := [e for s, e, _ in known if start < e and s < end]:
+                at = max(inside)
+                continue
+            at = end
+            if _irregular(text[start:end]) and _incompressible(text, start, end):
+                found.append((start, end, 3))
+    return found
 
 
 def find_spans(text: str | None) -> list[Span]:
