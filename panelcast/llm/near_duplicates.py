@@ -122,13 +122,15 @@ def _links_between(rows: pd.DataFrame) -> pd.DataFrame:
     left = rows[rows["block"] == rows["low"]]
     right = rows[rows["block"] == rows["high"]]
     codes = np.frombuffer(b"".join(right["signature"]), np.uint8).reshape(len(right), -1)
+    bands = np.array(right["bands"].tolist(), np.int64).reshape(len(right), -1)
     sizes, groups, ids, texts = (right[c].to_numpy() for c in ("n_shingles", "component", "doc_id", "text"))
     sets: dict[int, np.ndarray] = {}
     found = []
-    for doc, size, group, sketch, text, slot in zip(*(left[c] for c in ("doc_id", "n_shingles", "component", "signature", "text", "slot"))):
+    columns = ("doc_id", "n_shingles", "component", "signature", "bands", "text", "slot")
+    for doc, size, group, sketch, own_bands, text, slot in zip(*(left[c] for c in columns)):
         near = np.flatnonzero((groups != group) & (100 * np.minimum(sizes, size) >= PERCENT * np.maximum(sizes, size)))
         equal = codes[near] == np.frombuffer(sketch, np.uint8)
-        first = equal.reshape(len(near), 2 * HASHES // ROWS, ROWS).all(axis=2).argmax(axis=1) == slot
+        first = (bands[near] == np.asarray(own_bands)).argmax(axis=1) == slot
         for i in near[first & (equal.mean(axis=1) >= LEAST_EQUAL)]:
             other = ids[i]
             for key, value in ((doc, text), (other, texts[i])):
@@ -148,11 +150,11 @@ def _missing_links(members: DataFrame, classes: DataFrame, groups: DataFrame, do
                   .where("first < last").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "near-mixed")
     open_members = saved(placed.join(mixed, "band"), "near-open")
     texts = saved(with_keys(docs, open_members.select("doc_id").distinct(), "doc_id"), "near-texts")
-    sides = (open_members.join(classes.select("doc_id", "n_shingles", "signature"), "doc_id").join(texts, "doc_id")
+    sides = (open_members.join(classes.select("doc_id", "n_shingles", "signature", "bands"), "doc_id").join(texts, "doc_id")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    return (sides.select("band", "slot", "low", "high", "block", "doc_id", "n_shingles", "component", "signature", "text")
+    return (sides.select("band", "slot", "low", "high", "block", "doc_id", "n_shingles", "component", "signature", "bands", "text")
             .groupBy("band", "low", "high").applyInPandas(_links_between, "a bigint, b bigint").distinct())
 
 

@@ -9,6 +9,7 @@ import zlib
 from base64 import b32encode
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -116,6 +117,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_links_are_sought_in_the_first_bucket_that_a_pair_shares():
+    text = "the river runs slowly past the old mills of seven villages"
+    # Both short codes agree everywhere, but the documents share only the buckets from the second band on.
+    rows = pd.DataFrame({"doc_id": [1, 2], "component": [1, 2], "n_shingles": 7, "text": text, "signature": [bytes(2 * near_duplicates.HASHES)] * 2,
+                         "bands": [[i, *range(10, 39)] for i in (1, 2)], "block": 0, "low": 0, "high": 0})
+    found = [len(near_duplicates._links_between(rows.assign(slot=slot))) for slot in (0, 1, 2)]
+    assert found == [0, 2, 0]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100 + i, 100) for i in range(1, 30)] + [(129, 40)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
