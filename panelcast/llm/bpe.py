@@ -21,14 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from panelcast.llm.byte_level import Remembered
 from panelcast.workers import ship_package
 
 #: Rank of a pair that doesn't merge.
 NEVER = 1 << 30
 #: Bytes of a word from which a heap is used.
 LONG = 64
-#: Encoded strings that a worker remembers, of at most ``LONG`` bytes each.
-REMEMBERED = 700_000
 #: Documents encoded at a time.
 SLICE = 500
 #: Strings of these characters are already in normal form; other ones go through the library's normalizer.
@@ -139,33 +138,12 @@ class WordEncoder:
         return [b"".join([ids[word] for word in found]) for found in words]
 
 
-class Remembered(dict):
-    """Ids by UTF-8 string, for the strings that a worker has met lately."""
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    return WordEncoder(spec)
 
-    def __init__(self, encoder: WordEncoder):
-        self.encoder = encoder
 
-    def texts(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text."""
-        split = [(text or "").encode().split() for text in texts]
-        new = list(set().union(*split).difference(self))
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set().union(*split))
-        self.update(zip(new, self.encoder.strings(new)))
-        coded = [b"".join(map(self.__getitem__, chunks)) for chunks in split]
-        for chunk in new:
-            if len(chunk) > LONG:
-                del self[chunk]
-        return coded
-
-
-@lru_cache(maxsize=2)
-def _encoder(spec: str) -> Remembered:
-    return Remembered(WordEncoder(spec))
-
-
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokens(spec: str) -> pa.Array:
     parsed = json.loads(spec)
     by_id = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
@@ -186,7 +164,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The ids are those that the library gives without adding special tokens.
     White space separates words in these vocabularies, so each text is cut
-    there and every distinct string is encoded once per worker. Null and blank
+    there and every distinct string is encoded once per task. Null and blank
     texts give an empty array. Other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
@@ -194,11 +172,11 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     spec = spark.sparkContext.broadcast(_spec(tokenizer_file))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        known = Remembered(_encoder(spec.value).strings)
         for batch in rows:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                coded = encoder.texts(part.column(1).to_pylist())
+                coded = known.look_up([(text or "").encode().split() for text in part.column(1).to_pylist()])
                 ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
                 flat = pa.array(np.frombuffer(b"".join(coded), "<i4"))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)],

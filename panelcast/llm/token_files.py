@@ -14,11 +14,9 @@ bytes, the first rank in the lowest two bits; data bytes; a line feed.
 
 from __future__ import annotations
 
-import os
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.binary_files import read_files, write_blocks
+from panelcast.llm.byte_level import TextEncoder
 from panelcast.workers import ship_package
 
 MAGIC, HEADER = b"TOKB", struct.Struct("<4s4Q")
 #: A block ends with the document that reaches so many ids; so many blocks go into a file.
 BLOCK_IDS, BLOCKS_PER_FILE = 2_000_000, 8
 SLICE = 500
-#: Strings of at most 64 bytes whose ids a worker remembers.
-REMEMBERED = 700_000
 #: For each control byte, the lengths of its four ranks.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
-#: White space before a space: such texts aren't cut at spaces.
-_UNEVEN = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -85,42 +80,6 @@ def read_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield parts[0], parts[1], parts[2][unpack(parts[3], parts[4], n)]
 
 
-class SpaceCutEncoder(dict):
-    """Byte-level ids by string. These vocabularies never join a space to what precedes it, so texts are cut there."""
-
-    def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(spec)
-        self.library.no_padding()
-        self.library.no_truncation()
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        split = []
-        for text in texts:
-            first, *rest = [text] if any(c in text for c in _UNEVEN) else text.split(" ")
-            split.append([first, *[" " + piece for piece in rest]])
-        new = list(set().union(*split).difference(self))
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(set().union(*split))
-        self.update(zip(new, self._encoded(new)))
-        coded = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > 64:
-                del self[piece]
-        return coded
-
-
-@lru_cache(maxsize=2)
-def _encoder(spec: str) -> SpaceCutEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    return SpaceCutEncoder(spec)
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -> None:
     """Encode every whole text and write the ids, with ``end_id`` after each document, in ascending ``doc_id`` order.
 
@@ -135,7 +94,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, coded, size = [], [], 0
+        encoder, doc_ids, coded, size = TextEncoder(spec.value), [], [], 0
 
         def block() -> pa.RecordBatch:
             made = write_block(doc_ids, [len(c) // 4 for c in coded], np.frombuffer(b"".join(coded), "<u4"))
@@ -144,7 +103,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         for batch in rows:
             for start in range(0, batch.num_rows, SLICE):
                 part = batch.slice(start, SLICE)
-                for doc_id, ids in zip(part.column(0).to_pylist(), _encoder(spec.value).texts(part.column(1).to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.texts(part.column(1).to_pylist())):
                     doc_ids.append(doc_id)
                     coded.append(ids + end)
                     size += len(coded[-1]) // 4

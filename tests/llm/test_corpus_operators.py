@@ -11,6 +11,7 @@ from base64 import b32encode
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import bpe, chat, decontamination, near_duplicates, queries, token_files, warc
@@ -99,11 +100,11 @@ def altered(words, rng, n):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     rng = random.Random(6)
     texts = ["A b", "a  B", *ODD[:8]]
-    for _ in range(12):
-        base = [f"v{rng.randrange(5000)}" for _ in range(rng.randint(60, 300))]
+    for size in [rng.randint(60, 300) for _ in range(12)] + [rng.randint(5, 12) for _ in range(30)]:
+        base = [f"v{rng.randrange(5000)}" for _ in range(size)]
         for _ in range(12):  # a chain, so that some members are alike only through others
             texts.append(" ".join(base))
-            base = altered(base, rng, rng.randint(0, 3))
+            base = altered(base, rng, rng.randint(0, 3)) if size > 12 else [*base, f"w{rng.random()}"][rng.randint(0, 1):]
     docs = documents(spark, texts, component_id="x", kept="y")
     sets = [set(shingles.tolist()) for shingles in map(near_duplicates.shingle_set, texts)]
     group = list(range(len(texts)))
@@ -121,9 +122,22 @@ def test_links_are_sought_in_the_first_bucket_that_a_pair_shares():
     text = "the river runs slowly past the old mills of seven villages"
     # Both short codes agree everywhere, but the documents share only the buckets from the second band on.
     rows = pd.DataFrame({"doc_id": [1, 2], "component": [1, 2], "n_shingles": 7, "text": text, "signature": [bytes(2 * near_duplicates.HASHES)] * 2,
-                         "bands": [[i, *range(10, 39)] for i in (1, 2)], "block": 0, "low": 0, "high": 0})
-    found = [len(near_duplicates._links_between(rows.assign(slot=slot))) for slot in (0, 1, 2)]
-    assert found == [0, 2, 0]
+                         "bands": [[i, *range(10, 39)] for i in (1, 2)], "outside": [True, False]})
+    rows = pd.concat([rows.assign(seeks=False), rows[rows["outside"]].assign(seeks=True)])
+    found = [len(near_duplicates._links_between(rows.assign(slot=slot))) for slot in (-1, 0, 1, 2)]
+    assert found == [0, 0, 1, 0]
+
+
+def test_one_stranger_in_a_bucket_is_the_only_one_that_seeks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    alike = [f"the river runs slowly past the old mills of seven villages {i}" for i in range(40)]
+    docs = documents(spark, [*alike, "a stranger stands here"])
+    classes = near_duplicates.sketched(docs).withColumn("bands", F.array(*[F.lit(i) for i in range(30)]))
+    members = classes.select(F.lit(7).alias("band"), F.lit(0).alias("slot"), "doc_id", "n_shingles")
+    groups = spark.createDataFrame([(i, 0) for i in range(40)], "doc_id bigint, component bigint")
+    blocks = near_duplicates.blocks_to_search(members, classes, groups, docs).groupBy("doc_id", "seeks").count().collect()
+    sent = {(r.doc_id, r.seeks): r["count"] for r in blocks}
+    assert all(sent[i, False] == 1 for i in range(41)) and {i for i, seeks in sent if seeks} == {40}
 
 
 def test_components_of_chains_and_stars(spark):

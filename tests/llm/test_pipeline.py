@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from panelcast.llm.tables import read
 
@@ -26,6 +28,10 @@ def test_rows_without_an_id_of_their_own_are_judged_by_their_texts(spark, sf_sma
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs.where("text NOT LIKE '% end'"), sf_small)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, mill), (7, road), (7, geese), (8, river), (None, passage)], key=str)
+    named = docs.withColumn("row_key", F.lit("own")).withColumn("doc", F.lit(1))
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_leaks):
+        found = stage(spark, named, sf_small)
+        assert found.columns == named.columns and {tuple(r) for r in found.select("row_key", "doc").collect()} == {("own", 1)}
     clean = corpus_pipeline.drop_leaks(spark, docs, sf_small)
     assert sorted(map(tuple, clean.collect()), key=str) == sorted(rows[:7], key=str)
 
