@@ -20,12 +20,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that tells rows apart, as ids can be missing or repeated; written, so that it never changes."""
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+    """Every row as ``doc``, with a ``row_key`` that tells rows apart, as ids can be missing or repeated; written, so that it never changes."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("doc")), "numbered")
 
 
 def _by_row(numbered: DataFrame) -> DataFrame:
-    return numbered.select(F.col("row_key").alias("doc_id"), "text")
+    return numbered.select(F.col("row_key").alias("doc_id"), "doc.text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,10 +33,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     numbered = _numbered(docs)
     groups = saved(near_duplicates.near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias("row_key"), "component_id"), "near-groups")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    first = (groups.join(numbered.select("row_key", "doc_id"), "row_key")
+    first = (groups.join(numbered.select("row_key", "doc.doc_id"), "row_key")
              .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
     extra = saved(groups.select("row_key").join(first, "row_key", "left_anti"), "extra-copies")
-    return with_keys(numbered, extra, "row_key", "left_anti").select(docs.columns)
+    return with_keys(numbered, extra, "row_key", "left_anti").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     numbered = _numbered(docs)
     leaks = decontamination.benchmark_leaks(_by_row(numbered), read(spark, data_dir, "benchmark"))
     leaking = saved(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
-    return with_keys(numbered, leaking, "row_key", "left_anti").select(docs.columns)
+    return with_keys(numbered, leaking, "row_key", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
