@@ -56,6 +56,20 @@ def library(spec: str, special: bool) -> Tokenizer:
     return made
 
 
+def token_bytes(spec: str) -> list[bytes]:
+    """The bytes that each id of a vocabulary file's text stands for; none for special tokens."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}  # other bytes are shown by the characters from 256 on
+    others = iter(range(256, 512))
+    byte_of = {chr(b if b in printable else next(others)): b for b in range(256)}
+    parsed = json.loads(spec)
+    special, vocabulary = {t["content"] for t in parsed["added_tokens"]}, parsed["model"]["vocab"]
+    tokens = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in parsed["added_tokens"])], default=-1))
+    for token, i in vocabulary.items():
+        if token not in special:
+            tokens[i] = bytes(map(byte_of.__getitem__, token))
+    return tokens
+
+
 class TextEncoder:
     """Ids of whole texts, as little-endian unsigned 32-bit integers."""
 

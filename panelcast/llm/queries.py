@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm import (bpe, chat, decontamination, licences, near_duplicates, perplexity, quality_rules, secret_scan,
-                           token_files, warc)
+from panelcast.llm import (alignment, bpe, chat, decontamination, licences, near_duplicates, packing, perplexity, quality_rules,
+                           secret_scan, token_files, warc)
 from panelcast.llm.tables import new_folder, read, saved
 
 
@@ -17,6 +17,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_level_tokenizer() -> str:
+    """The byte-level vocabulary file in that folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     judged = quality_rules.judgements(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
@@ -27,8 +32,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compact token files and describe each document from the files."""
     path = new_folder(spark, "token-files")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_token_files(read(spark, data_dir, "documents"), tokenizer, path, end_id=2)
+    token_files.write_token_files(read(spark, data_dir, "documents"), byte_level_tokenizer(), path, end_id=2)
     found = saved(token_files.read_token_digests(spark, path), "token-digests")
     blocks = found.groupBy("block").agg(F.sum("n_tokens").alias("n"))  # a row for some two million ids
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,3 +93,17 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of it stays."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, and how common their links are in the corpus."""
+    aligner = alignment.Aligner(spark, byte_level_tokenizer(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return aligner.align(read(spark, data_dir, "documents")).select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.expr("if(n_a = 0, '', sha2(groups, 256))").alias("groups_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence of 1,024 ids that holds each piece of every document, and the piece's place in it."""
+    packed = packing.pack(read(spark, data_dir, "documents"), byte_level_tokenizer())
+    return packed.select(F.col("doc_id").cast("bigint").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
