@@ -26,8 +26,8 @@ from panelcast.llm.byte_level import Remembered, TextEncoder, token_bytes
 from panelcast.llm.tables import saved, with_keys
 from panelcast.workers import ship_package
 
-#: Documents taken at a time.
-SLICE = 500
+#: Documents encoded, and documents aligned, at a time.
+SLICE, ALIGNED = 500, 100
 #: Links that a task gathers before it sums them up.
 GATHERED = 4_000_000
 #: Pairs whose counts every worker holds: some 50 MB. The links of less frequent pairs get theirs by a join.
@@ -54,6 +54,8 @@ class Vocabularies:
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in tokens], np.int64) for tokens in (self.a_tokens, self.b_tokens))
         by_bytes = {token: i for i, token in enumerate(self.b_tokens) if self.model.is_byte(i)}
         by_bytes |= {token: i for i, token in enumerate(self.b_tokens) if token and not self.model.is_byte(i)}
+        #: Ids take two bytes if both vocabularies allow it.
+        self.kind = "<u2" if max(len(self.a_tokens), len(self.b_tokens)) <= 1 << 16 else "<u4"
         self.same = np.array([by_bytes.get(token, -1) if token else -1 for token in self.a_tokens], np.int64)
 
     def pieces(self, texts: list[str]) -> list[bytes]:
@@ -151,11 +153,11 @@ class PairCounts:
 def _slices(batches: Iterator[pa.RecordBatch], known: Vocabularies) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Links]]:
     """Some rows at a time, their tokens per text on both sides, and their links."""
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE):
-            part = batch.slice(start, SLICE)
-            sides = [part.column(part.schema.get_field_index(name)) for name in ("a_ids", "b_ids")]
-            n_a, n_b = (np.diff(side.offsets.to_numpy()).astype(np.int64) for side in sides)
-            yield part, n_a, n_b, Links(known, *(side.flatten().to_numpy() for side in sides))
+        for start in range(0, batch.num_rows, ALIGNED):
+            part = batch.slice(start, ALIGNED)
+            sides = [part.column(part.schema.get_field_index(name)).to_pylist() for name in ("a_ids", "b_ids")]
+            n_a, n_b = (np.array([len(ids) for ids in side], np.int64) // np.dtype(known.kind).itemsize for side in sides)
+            yield part, n_a, n_b, Links(known, *(np.frombuffer(b"".join(side), known.kind) for side in sides))
 
 
 def _per_text(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -172,23 +174,22 @@ class Aligner:
         self.spark, self.known = spark, lambda: _vocabularies(*files.value)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Ids on both sides: ``doc_id``, ``row`` (its own for every row), ``a_ids`` and ``b_ids``."""
+        """Ids on both sides: ``doc_id``, ``row`` (its own for every row), and the packed ``a_ids`` and ``b_ids``."""
         known = self.known
 
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = BothEncoder(known())
+            encoder, kind = BothEncoder(known()), known().kind
             for batch in batches:
                 for start in range(0, batch.num_rows, SLICE):
                     part = batch.slice(start, SLICE)
                     columns = [part.column(0), part.column(1)]
                     for side in encoder.texts(part.column(2).to_pylist()):
-                        ends = np.cumsum([0, *(len(ids) // 4 for ids in side)], dtype=np.int32)
-                        columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(side), "<i4"))))
+                        columns.append(pa.array([np.frombuffer(ids, "<u4").astype(kind).tobytes() for ids in side], pa.binary()))
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "a_ids", "b_ids"])
 
         docs = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
         kind = docs.schema["doc_id"].dataType.simpleString()
-        return saved(docs.mapInArrow(encoded, f"doc_id {kind}, row bigint, a_ids array<int>, b_ids array<int>"), "token-pairs")
+        return saved(docs.mapInArrow(encoded, f"doc_id {kind}, row bigint, a_ids binary, b_ids binary"), "token-pairs")
 
     def count_pairs(self, encoded: DataFrame) -> DataFrame:
         """Every linked pair of ids: ``a``, ``b``, ``n`` (its links) and ``best`` (no other ``a`` has more links with this ``b``)."""

@@ -15,8 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-#: Strings that a task remembers, of at most ``LONG`` characters each: some 50 MB.
-REMEMBERED, LONG = 300_000, 64
+#: Strings that a task remembers, of at most ``LONG`` characters each: some 30 MB.
+REMEMBERED, LONG = 150_000, 64
 #: White space before a space: such texts aren't cut at spaces.
 _UNEVEN = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
 
