@@ -9,6 +9,7 @@ aggregations with map-side combining.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 import itertools
 
 from pyspark.sql import Column, DataFrame, Window
@@ -188,7 +189,7 @@ def quantile_exemplars(features: DataFrame, quantiles=QUANTILES) -> DataFrame:
     ranked = with_global_rank(means, [F.col("mean_approved").asc(), F.col("lga_code").asc()], "__r")
     n = means.agg(F.count(F.lit(1)).alias("__n"))
     wanted = n.select(F.explode(F.array(*[
-        F.struct(F.lit(float(q)).alias("q"), F.floor(F.col("__n") * F.lit(float(q))).alias("__pos"))
+        F.struct(F.lit(float(q)).alias("q"), F.floor(F.col("__n") * F.lit(Decimal(str(q)))).alias("__pos"))
         for q in quantiles])).alias("w")).select("w.*")
     return (ranked.join(F.broadcast(wanted), F.col("__r") - 1 == F.col("__pos"))
             .select("q", F.col("__pos").cast("int").alias("position"), "lga_code", "mean_approved"))
@@ -208,7 +209,8 @@ def approx_quantile_exemplars(features: DataFrame, quantiles=QUANTILES, accuracy
         F.percentile_approx("mean_approved", F.array(*[F.lit(float(q)) for q in quantiles]), accuracy).alias("__v"),
     )
     targets = qv.select("__n", F.posexplode("__v").alias("__i", "__v")).select(
-        "__n", "__v", F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("__i") + 1).alias("q"))
+        "__n", "__v", F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("__i") + 1).alias("q"),
+        F.floor(F.element_at(F.array(*[F.col("__n") * F.lit(Decimal(str(q))) for q in quantiles]), F.col("__i") + 1)).alias("__pos"))
     below = (means.join(F.broadcast(targets), means["mean_approved"] < targets["__v"])
              .groupBy("q").agg(F.count(F.lit(1)).alias("__below")))
     ties = means.join(F.broadcast(targets), means["mean_approved"] == targets["__v"])
@@ -216,7 +218,7 @@ def approx_quantile_exemplars(features: DataFrame, quantiles=QUANTILES, accuracy
     ranked = (ties.join(F.broadcast(below), "q", "left")
               .withColumn("__tie", F.row_number().over(w) - 1)
               .withColumn("__ties", F.count(F.lit(1)).over(Window.partitionBy("q"))))
-    want = F.least(F.greatest(F.floor(F.col("__n") * F.col("q")) - F.coalesce(F.col("__below"), F.lit(0)),
+    want = F.least(F.greatest(F.col("__pos") - F.coalesce(F.col("__below"), F.lit(0)),
                               F.lit(0)), F.col("__ties") - 1)
     return ranked.where(F.col("__tie") == want).select("q", "lga_code", "mean_approved")
 

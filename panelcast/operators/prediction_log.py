@@ -26,8 +26,38 @@ LOG_COLUMNS = ("id", "timestamp", "lga_code", "horizon_quarters", "predicted_val
 
 
 def distinct_records(log: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """One row per id."""
-    return log if deduplicated else log.dropDuplicates(["id"])
+    """One row per record: by its ``record_key`` in a log of served forecasts, else by id."""
+    return log if deduplicated else log.dropDuplicates(["record_key" if "record_key" in log.columns else "id"])
+
+
+def with_realised(records: DataFrame, panel: DataFrame) -> DataFrame:
+    """Adds ``first_quarter`` and ``realised_values``, what came true of each predicted value.
+
+    A forecast's k-th value is for the k-th calendar quarter after the one of
+    its time in UTC. ``panel`` (``lga_code``, ``quarter``,
+    ``dwellings_approved``) has one row per region and quarter; unknown quarters
+    give NULL. Each region's values travel as one map, whose size the calendar
+    bounds, so records aren't split into steps.
+    """
+    known = panel.groupBy("lga_code").agg(F.map_from_entries(F.collect_list(F.struct("quarter", "dwellings_approved"))).alias("__known"))
+    first = F.add_months(F.trunc(utc_date("timestamp"), "quarter"), 3)
+    return (records.join(known, "lga_code", "left").withColumn("first_quarter", first)
+            .withColumn("realised_values", F.transform("predicted_values", lambda _, i: F.try_element_at("__known", F.add_months("first_quarter", i * 3))))
+            .drop("__known"))
+
+
+def residual_totals(records: DataFrame, start: dt.datetime, end: dt.datetime, baseline_mae: float = config.BASELINE_MAE,
+                    ratio: float = config.RESIDUAL_DRIFT_RATIO) -> DataFrame:
+    """One row on the records of a time window (both ends included), even if there are none.
+
+    ``n_records``, ``n_predictions`` (those with a pair of values),
+    ``current_mae`` over all pairs and ``residual_drift_detected``.
+    """
+    errors = F.filter(abs_errors("predicted_values", "actual_values"), lambda e: e.isNotNull())
+    per = records.where(F.col("timestamp").between(F.lit(start), F.lit(end))).select(F.size(errors).alias("n"), array_sum(errors).alias("s"))
+    totals = per.agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("n") > 0).alias("n_predictions"),
+                     F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("s"))) / F.sum(F.when(F.col("n") > 0, F.col("n"))), F.lit(0.0)).alias("current_mae"))
+    return totals.withColumn("residual_drift_detected", F.col("current_mae") > F.lit(ratio * baseline_mae))
 
 
 def log_count(log: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.ingest import edition_overlap, index_from_cells, of_measure, release_panel
+from panelcast.plans.panel import build_feature_table
 from panelcast.sources import tables
 from panelcast.sources.store import store_path
+from panelcast.sources.workbooks import read_release_csv, read_workbook_cells
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +24,7 @@ def _write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
-def ingest_release(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
+def ingest_release(spark: SparkSession, rows: DataFrame, out_root: str, suffix: str = "") -> DataFrame:
     """Write the approvals and population panels and their quarantine; return approvals.
 
     Fails when the approvals measure is absent from ``rows``.
@@ -30,10 +33,10 @@ def ingest_release(spark: SparkSession, rows: DataFrame, out_root: str) -> DataF
         raise ValueError(f"measure {APPROVALS_MEASURE} is absent from the release rows")
     approvals, rejected_a = release_panel(rows, APPROVALS_MEASURE, "dwellings_approved", True)
     population, rejected_p = release_panel(rows, POPULATION_MEASURE, "population", False)
-    _write_sorted(approvals, f"{out_root}/dwelling_approvals", ["lga_code", "quarter"])
-    _write_sorted(population, f"{out_root}/resident_population", ["lga_code", "quarter"])
-    rejected_a.unionByName(rejected_p).write.mode("overwrite").parquet(f"{out_root}/quarantine")
-    return spark.read.parquet(f"{out_root}/dwelling_approvals")
+    _write_sorted(approvals, f"{out_root}/dwelling_approvals{suffix}", ["lga_code", "quarter"])
+    _write_sorted(population, f"{out_root}/resident_population{suffix}", ["lga_code", "quarter"])
+    rejected_a.unionByName(rejected_p).write.mode("overwrite").parquet(f"{out_root}/quarantine{suffix}")
+    return spark.read.parquet(f"{out_root}/dwelling_approvals{suffix}")
 
 
 def ingest_regional_release(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -41,6 +44,32 @@ def ingest_regional_release(spark: SparkSession, data_dir: str, out_root: str |
     return ingest_release(spark, tables.measure_obs(spark, data_dir), out_root or store_path(spark, data_dir, "clean"))
 
 
+def write_latest_index(spark: SparkSession, workbooks: str, path: str) -> None:
+    """Write the cost index of the workbook that reaches the latest quarter; ties go to the greatest name.
+
+    ``path`` + ``_report`` lists every workbook with its problem, if it has one.
+    """
+    index, report = index_from_cells(read_workbook_cells(spark, workbooks))
+    report.write.mode("overwrite").parquet(f"{path}_report")
+    newest = index.groupBy("workbook").agg(F.max("quarter").alias("last")).agg(F.max(F.struct("last", "workbook")).alias("w")).select("w.workbook").scalar()
+    latest = index.where(F.col("workbook") == newest).groupBy("quarter").agg(F.max("construction_cost_index").alias("construction_cost_index"))
+    latest.write.mode("overwrite").parquet(path)
+
+
+def features_from_files(spark: SparkSession, editions: dict[str, str], workbooks: str, out_root: str) -> DataFrame:
+    """From landed release files to the feature table.
+
+    ``editions`` names the delimited file of each release edition, and
+    ``workbooks`` is the folder of index workbooks. Clean approvals, population
+    and index tables, quarantined rows and the feature table are written below
+    ``out_root``; the features are built from the written tables.
+    """
+    rows = functools.reduce(DataFrame.unionByName, (read_release_csv(spark, path, edition) for edition, path in editions.items()))
+    ingest_release(spark, rows, out_root, ".parquet")
+    write_latest_index(spark, workbooks, f"{out_root}/cost_index.parquet")
+    return build_feature_table(spark, out_root, f"{out_root}/features.parquet")
+
+
 def edition_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return edition_overlap(tables.measure_obs(spark, data_dir))
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import config
-from panelcast.functions.periods import quarter_start
+from panelcast.functions.arrays import abs_errors, array_mean
 from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L
 from panelcast.operators.panel import clean_series
-from panelcast.plans.models import served_log_path
+from panelcast.plans.models import served_log_path, served_requests
 from panelcast.plans.panel import FEATURE_TABLE_SQL, features
 from panelcast.sources import prediction_log as log_store
 from panelcast.sources import tables
@@ -57,7 +57,7 @@ def approx_daily_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast that the batch, nightly and stream jobs have logged."""
-    return log_store.read_log(spark, served_log_path(spark, data_dir))
+    return log_store.read_served(spark, served_log_path(spark, data_dir))
 
 
 def trailing_mae_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,34 +91,45 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, out_path: str | N
     return log_store.compact(spark, _log(spark, data_dir), path, store_path(spark, data_dir, "staging/log"))
 
 
+def realised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals per region and quarter, those published after the panel's end included; the largest of revised values."""
+    columns = ("lga_code", "quarter", "dwellings_approved")
+    panel = tables.approvals(spark, data_dir).select(*columns)
+    later = tables.optional_table(spark, data_dir, "later_approvals")
+    return clean_series(panel if later is None else panel.unionByName(later.select(*columns)))
+
+
 def score_logged_forecasts(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Score logged forecasts that lack actuals against realised approvals.
 
     ``log`` defaults to the delivered log; pass ``served_log`` to score what
-    the jobs here have forecast.
+    the jobs here have forecast. One row per record, with the realised value of
+    each predicted one (NULL where it isn't known), the number of scored pairs
+    and their MAE.
+    """
+    records = L.distinct_records(_log(spark, data_dir) if log is None else log).where("actual_values IS NULL OR size(actual_values) = 0")
+    scored = L.with_realised(records, realised_panel(spark, data_dir))
+    errors = F.filter(abs_errors("predicted_values", "realised_values"), lambda e: e.isNotNull())
+    return scored.select("id", "timestamp", "lga_code", "model_version", "first_quarter", "realised_values",
+                         F.size(errors).alias("n_scored"), array_mean(errors).alias("mae"))
+
+
+def serve_and_monitor(spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+                      end: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Score all requests with the champion, log the forecasts and check served and delivered records for residual drift.
 
-    A forecast logged at time t covers the quarters after t's quarter: step k
-    is ``quarter_start(t) + 3k months``. Realised values come from the
-    cleaned approvals panel; each (record, step) with a realised value is a
-    pair. One row per record without actuals, with the realised list (in step
-    order, NULL where not yet known), the number of scored pairs and their MAE.
+    Records without actuals get realised approvals. One row per ``origin``:
+    ``served`` is what the requests' forecasts are in the log, ``log`` the delivered records.
     """
-    recs = L.distinct_records(log or _log(spark, data_dir)).where(F.col("actual_values").isNull())
-    steps = recs.select(
-        "id", "lga_code", "model_version", "timestamp",
-        F.posexplode("predicted_values").alias("__i", "prediction"),
-    ).withColumn("quarter", F.add_months(quarter_start(F.col("timestamp")), (F.col("__i") + 1) * 3))
-    panel = clean_series(tables.approvals(spark, data_dir).select("lga_code", "quarter", "dwellings_approved"))
-    scored = steps.join(panel, ["lga_code", "quarter"], "left")
-    per = scored.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("__i", "dwellings_approved"))).alias("__r"),
-        F.count("dwellings_approved").alias("n_scored"),
-        F.avg(F.abs(F.col("prediction") - F.col("dwellings_approved"))).alias("mae"),
-    )
-    return (recs.join(per, "id", "left")
-            .select("id", "timestamp", "lga_code", "model_version", "predicted_values",
-                    F.transform(F.coalesce("__r", F.array()), lambda s: s["dwellings_approved"]).alias("realised_values"),
-                    F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mae"))
+    requests = served_requests(spark, data_dir)
+    served = served_log(spark, data_dir).join(requests.select("record_key"), "record_key", "left_semi")
+    panel = realised_panel(spark, data_dir)
+    rows = []
+    for origin, log in (("served", served), ("log", L.distinct_records(_log(spark, data_dir)))):
+        known = F.when(F.size("actual_values") > 0, F.col("actual_values")).otherwise(F.col("realised_values"))
+        totals = L.residual_totals(L.with_realised(log, panel).withColumn("actual_values", known), start, end)
+        rows.append(totals.select(F.lit(origin).alias("origin"), "*"))
+    return rows[0].unionByName(rows[1])
 
 
 # Reference SQL (DuckDB) over the input tables registered under their names.

@@ -26,10 +26,13 @@ log = logging.getLogger(__name__)
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as a lazy plan over the three input panels.
 
-    The population panel and the cost index are optional (Parquet or CSV);
-    without one, its growth column is 0.0.
+    Each is stored as Parquet or CSV. The population panel and the cost index
+    are optional; without one, its growth column is 0.0.
     """
-    return build_features(tables.approvals(spark, data_dir),
+    approvals = tables.optional_table(spark, data_dir, "dwelling_approvals")
+    if approvals is None:
+        raise FileNotFoundError(f"{data_dir} holds no dwelling_approvals table")
+    return build_features(approvals,
                           tables.optional_table(spark, data_dir, "resident_population"),
                           tables.optional_table(spark, data_dir, "cost_index"))
 
@@ -327,7 +330,7 @@ QUANTILE_EXEMPLARS_SQL = _on_features("""
 r AS (SELECT *, row_number() OVER (ORDER BY mean_approved, lga_code) - 1 AS position, count(*) OVER () AS n FROM m),
 q AS (SELECT * FROM (VALUES (0.10), (0.35), (0.65), (0.90)) t(q))
 SELECT CAST(q.q AS DOUBLE) AS q, CAST(r.position AS INTEGER) AS position, r.lga_code, r.mean_approved
-FROM q JOIN r ON r.position = floor(r.n * CAST(q.q AS DOUBLE))
+FROM q JOIN r ON r.position = floor(r.n * q.q)
 """)
 
 LATEST_ROWS_SQL = _on_features("""

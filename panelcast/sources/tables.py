@@ -86,6 +86,7 @@ SCHEMAS = {
     "forecast_log": FORECAST_LOG,
     "forecast_requests": FORECAST_REQUESTS,
     "run_metrics": RUN_METRICS,
+    "later_approvals": DWELLING_APPROVALS,
 }
 
 

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast import config
+from panelcast.operators import lstm
 from panelcast.operators import prediction_log as L
+from panelcast.operators.requests import validate_requests
 from panelcast.operators.sequence_model import FAN_IN, TrainConfig, train
 from panelcast.plans import models as M
 from panelcast.plans import monitoring, streams
 from panelcast.plans.backtests import clean_approvals
+from panelcast.session import path_exists
+from panelcast.sources import tables
 from panelcast.sources.run_tracking import set_alias
 from panelcast.sources.store import store_path
 from panelcast.sources.tables import FORECAST_LOG
@@ -78,7 +83,7 @@ def test_all_jobs_serve_the_champion_and_share_a_log(spark, sf_small):
     assert serve(second - 1) == first
     assert serve(second) == 2 * first
     log = monitoring.served_log(spark, sf_small)
-    assert log.select("id", "model_version").distinct().count() == log.count()
+    assert log.select("record_key").distinct().count() == log.count()
     known = log.withColumn("actual_values", F.col("predicted_values"))
     as_of = log.agg(F.max("timestamp")).first()[0]
     assert {r.current_mae for r in L.trailing_mae(known, ["lga_code"], as_of, 90, 100.0).collect()} == {0.0}
@@ -88,7 +93,7 @@ def test_served_forecasts_are_scored_once_values_are_known(spark, sf_small):
     panel = clean_approvals(spark, sf_small)
     code = panel.where(F.col("quarter") == dt.date(2023, 4, 1)).agg(F.min("lga_code")).first()[0]
     actual = {r["quarter"]: r["dwellings_approved"] for r in panel.where(F.col("lga_code") == code).collect()}
-    log = spark.createDataFrame([(1, dt.datetime(2023, 2, 1), code, 2, [1.0, 2.0], "lstm-1", None)], FORECAST_LOG)
+    log = spark.createDataFrame([(1, dt.datetime(2023, 2, 1), code, 2, [1.0, 2.0], "lstm-1", [])], FORECAST_LOG)
     row = monitoring.score_logged_forecasts(spark, sf_small, log).first()
     want = [actual.get(dt.date(2023, 4, 1)), actual.get(dt.date(2023, 7, 1))]
     errors = [abs(p - y) for p, y in zip([1.0, 2.0], want) if y is not None]
@@ -96,6 +101,86 @@ def test_served_forecasts_are_scored_once_values_are_known(spark, sf_small):
     assert row.mae == pytest.approx(sum(errors) / len(errors))
 
 
+def test_logged_forecasts_are_scored_as_row_by_row(spark, odd_dir):
+    panel: dict = {}
+    for name in ("dwelling_approvals", "later_approvals"):
+        for r in spark.read.parquet(f"{odd_dir}/{name}.parquet").collect():
+            if r.dwellings_approved is not None:
+                key = r.lga_code, r.quarter
+                panel[key] = max(panel.get(key, r.dwellings_approved), r.dwellings_approved)
+    want = {}
+    for r in spark.read.parquet(f"{odd_dir}/forecast_log.parquet").collect():
+        if r.actual_values:
+            continue
+        quarter = [12 * r.timestamp.year + 3 * ((r.timestamp.month - 1) // 3) + 3 * k for k in range(1, len(r.predicted_values) + 2)]
+        dates = [dt.date(q // 12, q % 12 + 1, 1) for q in quarter]
+        values = [panel.get((r.lga_code, d)) for d in dates[:-1]]
+        errors = [abs(p - v) for p, v in zip(r.predicted_values, values) if v is not None]
+        want[r.id] = (r.timestamp, r.lga_code, r.model_version, dates[0], values, len(errors), sum(errors) / len(errors) if errors else None)
+    found = monitoring.score_logged_forecasts(spark, odd_dir)
+    assert [t for _, t in found.dtypes] == ["bigint", "timestamp", "string", "string", "date", "array<double>", "int", "double"]
+    rows = {r[0]: tuple(r)[1:] for r in found.collect()}
+    assert rows.keys() == want.keys() and any(w[5] for w in want.values())
+    assert all(rows[i][:6] == want[i][:6] and rows[i][6] == pytest.approx(want[i][6]) for i in want)
+
+
+def test_requests_that_share_an_id_keep_their_own_forecasts(spark, odd_dir):
+    if path_exists(spark, store_path(spark, odd_dir, "models")) is False:
+        M.train_sequence_model(spark, odd_dir, SMALL)
+    requests = spark.read.parquet(f"{odd_dir}/forecast_requests.parquet")
+    accepted = validate_requests(requests).where("accepted")
+    report = {r.origin: r for _ in range(2) for r in monitoring.serve_and_monitor(spark, odd_dir).collect()}
+    logged = monitoring.served_log(spark, odd_dir)
+    assert logged.count() == accepted.count() > logged.select("id").distinct().count()
+    assert L.distinct_records(logged).count() == logged.count()
+    assert set(report) == {"served", "log"} and report["served"].n_records == accepted.where("received_at >= timestamp'2025-01-01 00:00:00Z'").count()
+    scored = monitoring.score_logged_forecasts(spark, odd_dir, L.distinct_records(tables.forecast_log(spark, odd_dir))).where("timestamp >= timestamp'2025-01-01 00:00:00Z'")
+    own = L.distinct_records(tables.forecast_log(spark, odd_dir)).where("timestamp >= timestamp'2025-01-01 00:00:00Z' AND size(actual_values) > 0")
+    errors = [abs(p - y) for r in own.collect() for p, y in zip(r.predicted_values, r.actual_values)]
+    total = scored.selectExpr("sum(mae * n_scored)", "sum(n_scored)").first()
+    assert report["log"].current_mae == pytest.approx((sum(errors) + total[0]) / (len(errors) + total[1]))
+
+
+def test_short_panels_give_a_clear_error_and_save_nothing(spark, sf_small, scratch):
+    for name in ("resident_population", "cost_index", "dwelling_approvals"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        table.where("quarter >= date'2022-07-01'").write.parquet(f"{scratch}/{name}.parquet")
+    for _ in range(2):
+        with pytest.raises(ValueError, match="complete quarters"):
+            M.champion(spark, scratch)
+    assert not path_exists(spark, store_path(spark, scratch, "models"))
+
+
+def test_bounds_come_from_the_right_score(spark):
+    rng = random.Random(3)
+    for n in (0, 5, 9, 200):
+        scores = {step: [rng.choice([0.5, rng.random()]) for _ in range(n)] for step in (1, 2)}
+        table = spark.createDataFrame([(i, step, s) for step, held in scores.items() for i, s in enumerate(held)], "sample bigint, step int, score double")
+        m = -(-9 * (n + 1) // 10)
+        assert M.conformal_radii(table, 2) == (n, {step: sorted(held)[m - 1] for step, held in scores.items()} if m <= n else {})
+
+
+def test_intervals_and_evaluation(spark, sf_small):
+    if not path_exists(spark, store_path(spark, sf_small, "models")):
+        M.train_sequence_model(spark, sf_small, SMALL)
+    rows = M.forecast_intervals(spark, sf_small).collect()
+    values = {(r.lga_code, i): v for r in M.forecast_all_regions(spark, sf_small).collect() for i, v in enumerate(r.predicted_values, 1)}
+    assert {(r.lga_code, r.step): r.prediction for r in rows} == values
+    for step in range(1, 5):
+        radii = [(r.upper - r.prediction) / max(abs(r.prediction), 1) for r in rows if r.step == step]
+        assert max(radii) == pytest.approx(min(radii)) and min(radii) >= 0
+    latest = M.score_latest_rows(spark, sf_small).collect()
+    assert latest and all(r.predicted is not None and (r.actual is None or r.error == r.predicted - r.actual) for r in latest)
+
+    model, found = M.champion(spark, sf_small), M.evaluate_sequence_model(spark, sf_small).first()
+    samples = M._validation_samples(spark, sf_small, model).collect()
+    predicted, _ = lstm.forward(model.params, np.array([s.x for s in samples]), model.num_layers)
+    actual, (low, high) = np.array([s.y for s in samples]), model.ranges["dwellings_approved"]
+    assert (found.n_samples, found.val_loss, found.val_mae) == (len(samples), pytest.approx(((predicted - actual) ** 2).mean()), pytest.approx(abs(predicted - actual).mean()))
+    errors, actual = abs(predicted - actual) * (high - low), actual * (high - low) + low
+    assert found.mae == pytest.approx(errors.mean()) and found.hit_rate == pytest.approx((errors / (abs(actual) + 1e-8) <= 0.15).mean())
+
+
 def test_no_model_sees_the_holdout(spark, sf_small, scratch):
     for name in ("resident_population", "cost_index", "dwelling_approvals"):
         table = spark.read.parquet(f"{sf_small}/{name}.parquet")

@@ -110,3 +110,11 @@ def test_sarima_rejects_short_series():
     with pytest.raises(ValueError):
         SeasonalARIMA().fit(np.arange(5.0))
     assert np.all(np.isfinite(SeasonalARIMA().fit(np.arange(12.0) ** 1.5).predict(4)))
+
+
+def test_exemplar_positions_are_exact(spark):
+    from panelcast.operators.analytics import quantile_exemplars
+
+    for n in (180, 340):  # n * 0.35 falls below a whole number in binary fractions
+        panel = spark.createDataFrame([(f"{i:04}", float(i)) for i in range(n)], "lga_code string, dwellings_approved double")
+        assert sorted(r.position for r in quantile_exemplars(panel).collect()) == [n * q // 100 for q in (10, 35, 65, 90)]

@@ -143,11 +143,14 @@ def test_release_without_measure_column(spark, scratch):
 
 
 def test_log_append_skips_logged_ids(spark, sf_small, scratch):
-    from panelcast.sources.prediction_log import append, read_log
+    from panelcast.functions.periods import utc_date
+    from panelcast.sources.prediction_log import append, read_served, record_key
 
     path = os.path.join(scratch, "log")
-    records = tables.forecast_log(spark, sf_small).dropDuplicates(["id"]).orderBy("id").limit(50)
-    append(records, path)
-    append(records, path)
-    logged = read_log(spark, path)
+    records = tables.forecast_log(spark, sf_small).dropDuplicates(["id"]).orderBy("id").limit(50).withColumn("record_key", record_key("id"))
+    append(records.limit(20), path, "batch")
+    append(records, path, "batch")
+    append(records, path, "stream")
+    records.withColumn("log_date", utc_date("timestamp")).write.partitionBy("log_date").parquet(f"{path}/job=nightly")  # as if both had run at once
+    logged = read_served(spark, path)
     assert logged.count() == logged.select("id").distinct().count() == 50
