@@ -24,6 +24,8 @@ def perspectives(turns: DataFrame) -> DataFrame:
     ``perspective``, ``part`` (0, 1, ... in steps of 64 turn numbers),
     ``n_turns``, ``text`` and ``learned``: the spans of ``text``, in code
     points with exclusive ends, that the speaker said, each with its end mark.
+    The first part's system turns are repeated in every later one. Marks of
+    turns inside a text are broken up, so no text can open or end a turn.
 
     A null speaker is called ``unknown``, a null text is empty. Turns without a
     number come first, equal numbers go by speaker and text, and repeated rows
@@ -32,12 +34,17 @@ def perspectives(turns: DataFrame) -> DataFrame:
     """
     turns = (turns.where("conv_id IS NOT NULL")
              .select("conv_id", F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"),
-                     F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said")).distinct())
+                     F.coalesce("role", F.lit("unknown")).alias("speaker"), F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1| >").alias("said")).distinct())
     speakers = turns.where("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
     pieces = (turns.join(speakers, "conv_id").withColumn("header", F.expr(_HEADER))
               .withColumn("body", F.concat("said", F.lit("<|im_end|>\n"))))
-    parts = (pieces.groupBy("conv_id", "perspective", F.expr(f"greatest(turn, 0) div {TURNS}").alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said", "header", "body"))).alias("turns")))
+    own = f"greatest(turn, 0) div {TURNS}"
+    last = turns.groupBy("conv_id").agg(F.max(F.expr(own)).alias("last"))
+    placed = (pieces.join(last, "conv_id").withColumn("own", F.expr(own))
+              .withColumn("part", F.explode(F.expr("if(speaker = 'system' AND own = 0, sequence(0L, last), array(own))"))))
+    parts = (placed.groupBy("conv_id", "perspective", "part")
+             .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said", "header", "body"))).alias("turns"),
+                  F.bool_or(F.col("own") == F.col("part")).alias("has_own")).where("has_own"))
     # Each turn's end in the text, as a running sum of lengths.
     ends = parts.withColumn("ends", F.expr("""aggregate(turns, array(0), (ends, t) ->
         ends || array(element_at(ends, -1) + char_length(t.header) + char_length(t.body)))"""))

@@ -37,6 +37,25 @@ _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS A
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
+AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+#: Lines of the usual file headers that name a licence by themselves.
+HEADER_LINES = {"Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");'}
 #: Whole licences, each with its title.
 TEXTS = {
     "MIT": ("MIT License", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -47,6 +66,7 @@ furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 
 """ + _AS_IS),
+    "BSD-3-Clause": ("BSD 3-Clause License", _BSD),
     "ISC": ("ISC License", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 
@@ -61,13 +81,18 @@ fee is hereby granted.
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in texts and notices: ``licence_id`` and ``text``."""
     rows = [(key, notice.format(name)) for key, names in NAMES.items() for name in names for notice in NOTICES]
+    rows += list(HEADER_LINES.items())
     rows += [(key, text) for key, (title, body) in TEXTS.items() for text in (body, f"{title}\n{body}")]
     return spark.createDataFrame(rows, "licence_id string, text string")
 
 
 def _lines(text: Column) -> Column:
-    """The canonical form of every line that has a word and isn't a copyright line."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*", "")
+    """The canonical form of every line that has a word and doesn't state whose copyright it is.
+
+    A licence's own text can have a line break before "copyright notice" or "copyright holder".
+    """
+    stated = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright(?!\s+(?:notice|holder|owner|law|license|licence))|\(c\)|©)[^\n]*"
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), stated, "")
     for spelling, kept in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(kept))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n")
