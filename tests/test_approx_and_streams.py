@@ -121,7 +121,7 @@ def test_stream_scoring_equals_batch_across_restart(spark, sf_small, scratch):
                 os.link(os.path.join(landing, f"b{i}", f), os.path.join(landing, f"part{i}-{f}"))
         q = SF.start_forecast_stream(spark, SF.read_request_stream(spark, landing, "part*.parquet"), model, out, ckpt, f"{scratch}/log")
         q.awaitTermination()
-    got = sorted((r["request_id"], r["lga_code"], tuple(r["predicted_values"]))
+    got = sorted((r["id"], r["lga_code"], tuple(r["predicted_values"]))
                  for r in spark.read.parquet(os.path.join(out, "forecasts")).collect())
     assert got == want
     logged = spark.read.parquet(f"{scratch}/log")
