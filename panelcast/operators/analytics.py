@@ -134,21 +134,63 @@ def entity_mean_correlation(features: DataFrame) -> DataFrame:
 def correlation_matrix(features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
     """Pairwise-complete Pearson matrix, one row per ordered pair.
 
-    Each row is exploded into one (pair, x, y) row per unordered pair and
-    aggregated by pair with map-side combining, so three aggregates serve
-    every pair. Each unordered pair is computed once and mirrored, so
-    ``r(a, b)`` and ``r(b, a)`` are identical.
+    One pass over the rows aggregates every unordered pair, each partition
+    into a single row of sums. The pairs are then mirrored, so ``r(a, b)`` and
+    ``r(b, a)`` are identical.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
-    long = features.select(F.explode(F.array(*[
-        F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                 F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
-        for i, j in pairs
-    ])).alias("p")).select("p.*")
-    r = long.groupBy("a", "b").agg(pearson("x", "y").alias("r"))
-    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b", "r"))).otherwise(
-        F.array(F.struct("a", "b", "r"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r")))
-    return r.select(F.explode(both).alias("m")).select(F.col("m.a").alias("col_a"), F.col("m.b").alias("col_b"), "m.r")
+    values = features.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    pairs = list(itertools.combinations_with_replacement(cols, 2))
+    sums = values.agg(*[pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
+    cells = [F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), F.col(f"r{i}").alias("r"))
+             for i, (a, b) in enumerate(pairs) for x, y in sorted({(a, b), (b, a)})]
+    return sums.select(F.explode(F.array(*cells)).alias("m")).select("m.*")
+
+
+def policy_response(approvals: DataFrame, population: DataFrame, policy_break: dt.date = config.POLICY_BREAK) -> DataFrame:
+    """Per region, yearly approvals per 1,000 residents before and since the policy break, and the gap in dwellings.
+
+    Both panels have one row per region and quarter. Quarters with a known
+    population above 0 count; regions without any on either side are left out.
+    ``pace_gap`` is what was approved since the break, less what the rate before
+    it would have given for the same residents.
+    """
+    after = F.col("quarter") >= F.lit(policy_break)
+    side = lambda value, when: F.sum(F.when(when, F.col(value)))
+    sums = (approvals.join(population.where("population > 0"), ["lga_code", "quarter"]).groupBy("lga_code")
+            .agg(F.count_if(~after).alias("n_before"), F.count_if(after).alias("n_after"),
+                 (4000 * side("dwellings_approved", ~after) / side("population", ~after)).alias("rate_before"),
+                 (4000 * side("dwellings_approved", after) / side("population", after)).alias("rate_after"),
+                 side("population", after).alias("residents")))
+    gap = (F.col("rate_after") - F.col("rate_before")) / 4000 * F.col("residents")
+    return (sums.where("n_before > 0 AND n_after > 0")
+            .select("lga_code", "n_before", "n_after", "rate_before", "rate_after", gap.alias("pace_gap")))
+
+
+def level_breaks(series: DataFrame, min_rows: int = 8, tolerance: float = 1e-9) -> DataFrame:
+    """Per region, the split of its series into two levels that leaves the least squared deviation.
+
+    Each part has at least ``min_rows`` rows; of splits within a relative
+    ``tolerance`` of the best, the earliest wins. Regions with too few rows, or
+    with equal values only, are left out. ``explained`` is the share of squared deviations
+    that the two levels take away. Values are centred first, so running
+    sums stay small and precise.
+    """
+    region, y = Window.partitionBy("lga_code"), F.col("dwellings_approved")
+    earlier = region.orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    centred = (series.select("lga_code", "quarter", y, F.count(F.lit(1)).over(region).alias("n_rows"), F.avg(y).over(region).alias("mean"),
+                             (F.min(y).over(region) < F.max(y).over(region)).alias("varies"))
+               .where(F.col("varies") & (F.col("n_rows") >= 2 * min_rows)).withColumn("c", y - F.col("mean")))
+    n_left, n_right = F.col("n_left"), F.col("n_rows") - F.col("n_left")
+    between = F.col("left") * F.col("left") * F.col("n_rows") / (n_left * n_right)
+    splits = (centred.select("*", F.sum(F.col("c") * F.col("c")).over(region).alias("total"), F.sum("c").over(earlier).alias("left"),
+                             F.count(F.lit(1)).over(earlier).alias("n_left"))
+              .where((n_left >= min_rows) & (n_right >= min_rows))
+              .withColumn("within", F.greatest(F.col("total") - between, F.lit(0.0)))
+              .withColumn("least", F.min("within").over(region)).where(F.col("within") <= F.col("least") * (1 + tolerance)))
+    first = splits.groupBy("lga_code").agg(F.min(F.struct(
+        F.col("quarter").alias("break_quarter"), "n_rows", (F.col("mean") + F.col("left") / n_left).alias("mean_before"),
+        (F.col("mean") - F.col("left") / n_right).alias("mean_after"), (1 - F.col("within") / F.col("total")).alias("explained"))).alias("s"))
+    return first.select("lga_code", "s.n_rows", "s.break_quarter", "s.mean_before", "s.mean_after", "s.explained")
 
 
 def top_correlates(matrix: DataFrame, target: str = "dwellings_approved", k: int = 3) -> DataFrame:

@@ -97,12 +97,12 @@ def feature_drift(features: DataFrame, current: float | None,
 
 
 def drift_report(residual: DataFrame, feature: DataFrame, baseline_mae: float,
-                 window_days: int) -> DataFrame:
-    """Combine the one-row residual and feature parts into one report row."""
+                 window_days: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Combine the residual part, one row per ``by``, with the one-row feature part."""
     ratio = (F.round(F.col("current_mae") / F.lit(baseline_mae), 3) if baseline_mae > 0 else F.lit(0.0))
     f = as_scalar(feature)
     return residual.select(
-        F.lit(float(baseline_mae)).alias("baseline_mae"),
+        *by, F.lit(float(baseline_mae)).alias("baseline_mae"),
         "current_mae",
         ratio.alias("mae_ratio"),
         "residual_drift_detected",

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import config
@@ -107,8 +107,28 @@ def build_features(approvals: DataFrame, population: DataFrame | None = None,
     return merged.where(F.col(lag_cols[-1]).isNotNull()).select(*cols)
 
 
-def write_features(features: DataFrame, path: str, spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Overwrite the feature table at ``path``, rows in key order within files."""
-    (features.repartitionByRange(F.col(spec.entity), F.col(spec.period))
-     .sortWithinPartitions(spec.entity, spec.period)
-     .write.mode("overwrite").parquet(path))
+def in_key_order(features: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The feature table as it is written: files cover ranges of the key, rows in key order."""
+    return features.repartitionByRange(F.col(spec.entity), F.col(spec.period)).sortWithinPartitions(spec.entity, spec.period)
+
+
+def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """What ``after`` brought over ``before``: one row per region and quarter that is new or differs.
+
+    ``changed_columns`` names the differing columns in alphabetical order (NULL
+    for ``added`` rows). Region names aren't compared. Two NULLs are equal, and
+    so are numbers within a relative ``tolerance``. Both tables have one row per
+    region and quarter.
+    """
+    def differs(name: str) -> Column:
+        old, new = F.col(f"b.{name}").cast("double"), F.col(f"a.{name}").cast("double")
+        close = F.abs(old - new) <= F.lit(tolerance) * F.greatest(F.abs(old), F.abs(new))
+        return ~(old.eqNullSafe(new) | F.coalesce(close, F.lit(False)))
+
+    compared = sorted(set(after.columns) - {"lga_code", "lga_name", "quarter"})
+    both = after.alias("a").join(before.withColumn("__held", F.lit(True)).alias("b"), ["lga_code", "quarter"], "left")
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in compared]))
+    added = F.col("b.__held").isNull()
+    return (both.select("lga_code", "quarter", F.when(added, F.lit("added")).otherwise(F.lit("changed")).alias("change"),
+                        F.when(~added, changed).alias("changed_columns"), F.col("a.dwellings_approved").alias("dwellings_approved"))
+            .where(F.col("changed_columns").isNull() | (F.size("changed_columns") > 0)))

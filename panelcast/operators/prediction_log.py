@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelcast import config
 from panelcast.functions.arrays import abs_errors, array_mean, array_sum, common_length, record_mae
 from panelcast.functions.periods import utc_date
+from panelcast.operators.ranking import with_global_rank, with_running_sums
 
 LOG_COLUMNS = ("id", "timestamp", "lga_code", "horizon_quarters", "predicted_values",
                "model_version", "actual_values")
@@ -30,6 +31,19 @@ def distinct_records(log: DataFrame, deduplicated: bool = False) -> DataFrame:
     return log if deduplicated else log.dropDuplicates(["record_key" if "record_key" in log.columns else "id"])
 
 
+def open_records(log: DataFrame) -> DataFrame:
+    """The log's distinct records without actual values."""
+    return distinct_records(log).where("actual_values IS NULL OR size(actual_values) = 0")
+
+
+def predicted_quarters(records: DataFrame) -> DataFrame:
+    """One row per predicted value with its quarter: the k-th value is for the k-th quarter after that of the forecast's UTC time."""
+    quarter = F.trunc(utc_date("timestamp"), "quarter")
+    return (records.select("lga_code", "model_version", quarter.alias("made"), F.posexplode("predicted_values").alias("k", "predicted"))
+            .where(F.col("predicted").isNotNull())
+            .select("lga_code", F.add_months("made", (F.col("k") + 1) * 3).alias("quarter"), "model_version", "predicted"))
+
+
 def with_realised(records: DataFrame, panel: DataFrame) -> DataFrame:
     """Adds ``first_quarter`` and ``realised_values``, what came true of each predicted value.
 
@@ -219,8 +233,6 @@ def rolling_time_mae(log: DataFrame, width_days: int = 30, baseline_mae: float =
     records by time. The log is never ordered in one partition and no row
     is copied per window.
     """
-    from panelcast.operators.ranking import with_running_sums
-
     width = width_days * 86_400_000_000
     recs = (distinct_records(log, deduplicated).where(F.col("actual_values").isNotNull())
             .select("id", "timestamp", record_mae("predicted_values", "actual_values").alias("mae"))
@@ -243,52 +255,30 @@ def rolling_time_mae(log: DataFrame, width_days: int = 30, baseline_mae: float =
 
 
 def rolling_row_breach(log: DataFrame, rows: int = 4, ratio: float = config.RESIDUAL_DRIFT_RATIO,
-                       deduplicated: bool = False, bucket_seconds: int = 86_400) -> DataFrame:
+                       deduplicated: bool = False, bucket_records: int = 100_000) -> DataFrame:
     """Per region: a ``rows``-record rolling MAE, its baseline, peak and first breach.
 
     Records (with a non-NULL MAE) are numbered per region by timestamp then
     id from 0. The baseline is the mean of the first ``rows`` records;
     rolling means use partial frames at the start.
 
-    A region can hold a large share of the log, so its records are never
-    ordered in one task. Windows run per (region, time bucket); each bucket
-    receives copies of the last ``rows - 1`` records before it as context,
-    and its global record offset comes from a small per-(region, bucket)
-    count table. Per-region results are aggregations with map-side combining.
+    A region, even a single day of it, can hold a large share of the log. So
+    records get a distributed rank first, and the windows run per (region,
+    ``bucket_records`` consecutive records); the last ``rows - 1`` records of a
+    bucket are copied to the next one as context.
     """
-    from panelcast.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(log.sparkSession)
-    k = rows - 1
-    # The de-duplicated records feed three branches; a reliable checkpoint
-    # computes them once and cuts the lineage.
-    recs = (record_errors(log, deduplicated).where(F.col("mae").isNotNull())
-            .select("lga_code", "id", "timestamp", "mae")
-            .withColumn("__b", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)))
-            .checkpoint())
-    wb = Window.partitionBy("lga_code").orderBy("__b")
-    buckets = (recs.groupBy("lga_code", "__b").agg(F.count(F.lit(1)).alias("__n"))
-               .withColumn("__off", F.coalesce(F.sum("__n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("__prev", F.array(*[F.lag("__b", i).over(wb) for i in range(1, k + 1)])))
-    tail_w = Window.partitionBy("lga_code", "__b").orderBy(F.col("timestamp").desc(), F.col("id").desc())
-    tails = (recs.withColumn("__r", F.row_number().over(tail_w)).where(F.col("__r") <= k)
-             .select("lga_code", F.col("__b").alias("__src"), "id", "timestamp", "mae"))
-    ctx = (buckets.select("lga_code", "__b", F.explode("__prev").alias("__src"))
-           .join(tails, ["lga_code", "__src"])
-           .withColumn("__r", F.row_number().over(Window.partitionBy("lga_code", "__b")
-                                                  .orderBy(F.col("timestamp").desc(), F.col("id").desc())))
-           .where(F.col("__r") <= k)
-           .select("lga_code", "__b", "id", "timestamp", "mae", F.lit(False).alias("__own")))
-    both = recs.withColumn("__own", F.lit(True)).unionByName(ctx)
-    w = Window.partitionBy("lga_code", "__b").orderBy("timestamp", "id")
-    framed = (both.withColumn("rolling", F.avg("mae").over(w.rowsBetween(-k, 0)))
-              .withColumn("__pos", F.row_number().over(w))
-              .withColumn("__nctx", F.count_if(~F.col("__own")).over(Window.partitionBy("lga_code", "__b")))
-              .where(F.col("__own"))
-              .join(buckets.select("lga_code", "__b", "__off"), ["lga_code", "__b"])
-              .withColumn("idx", (F.col("__off") + F.col("__pos") - F.col("__nctx") - 1).cast("int"))
-              .select("lga_code", "idx", "mae", "rolling")
-              .checkpoint())
+    if not 0 < rows <= bucket_records:
+        raise ValueError("a bucket must hold at least as many records as a rolling mean, and those at least one")
+    recs = record_errors(log, deduplicated).where(F.col("mae").isNotNull()).select("lga_code", "id", "timestamp", "mae")
+    ranked = with_global_rank(recs, [F.col("lga_code"), F.col("timestamp"), F.col("id")], "__rank")
+    first = ranked.groupBy("lga_code").agg(F.min("__rank").alias("__first"))
+    place = F.col("idx") % bucket_records
+    own = F.floor(F.col("idx") / bucket_records)
+    numbered = (ranked.join(first, "lga_code").withColumn("idx", F.col("__rank") - F.col("__first"))
+                .select("lga_code", "idx", "mae", F.explode(
+                    F.when(place > bucket_records - rows, F.array(own, own + 1)).otherwise(F.array(own))).alias("bucket")))
+    w = Window.partitionBy("lga_code", "bucket").orderBy("idx").rowsBetween(1 - rows, 0)
+    framed = numbered.withColumn("rolling", F.avg("mae").over(w)).where(F.col("bucket") == own)
     per = framed.groupBy("lga_code").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.avg(F.when(F.col("idx") < rows, F.col("mae"))).alias("baseline"),
@@ -298,5 +288,4 @@ def rolling_row_breach(log: DataFrame, rows: int = 4, ratio: float = config.RESI
               .where(F.col("rolling") > F.col("baseline") * ratio)
               .groupBy("lga_code").agg(F.min("idx").alias("first_breach_index")))
     return (per.join(breach, "lga_code", "left")
-            .select("lga_code", "n_records", "baseline", "peak_rolling",
-                    F.col("first_breach_index").cast("int")))
+            .select("lga_code", "n_records", "baseline", "peak_rolling", F.col("first_breach_index").cast("int")))

@@ -63,3 +63,26 @@ def with_running_sums(df: DataFrame, order: list[Column], values: list[str], par
     for v in values:
         out = out.withColumn(f"{v}_cum", F.col(f"__l_{v}") + F.col(f"__o_{v}"))
     return out.drop("__part", *[f"__l_{v}" for v in values], *[f"__o_{v}" for v in values])
+
+
+def exact_percentiles(df: DataFrame, wanted: dict[str, tuple[str, float]]) -> DataFrame:
+    """One row of percentiles, linearly interpolated between order statistics; NULL for a column without values.
+
+    ``wanted`` maps each output name to its column and its fraction. Equal values are counted
+    together first, and the counts summed up in value order over range
+    partitions, so neither many values nor a frequent one fills a task.
+    """
+    columns = sorted({column for column, _ in wanted.values()})
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("v")).select("v.*")
+    counts = values.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    summed = with_running_sums(counts, [F.col("column"), F.col("value")], ["n"])
+    ends = summed.groupBy("column").agg((F.max("n_cum") - F.sum("n")).alias("before"), F.sum("n").alias("total"))
+    ranked = summed.join(F.broadcast(ends), "column").withColumn("upto", F.col("n_cum") - F.col("before"))
+
+    def percentile(column: str, fraction: float) -> Column:
+        position = F.lit(fraction) * (F.col("total") - 1)
+        low, high = (F.min(F.when((F.col("column") == column) & (F.col("upto") > rank(position)), F.col("value"))) for rank in (F.floor, F.ceil))
+        return low + (high - low) * F.max(F.when(F.col("column") == column, position - F.floor(position)))
+
+    return ranked.agg(*[percentile(column, fraction).alias(name) for name, (column, fraction) in wanted.items()])

@@ -8,9 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.features import feature_changes
 from panelcast.operators.ingest import edition_overlap, index_from_cells, of_measure, release_panel
 from panelcast.plans.panel import build_feature_table
 from panelcast.sources import tables
+from panelcast.sources.published import current_version, read_published
 from panelcast.sources.store import store_path
 from panelcast.sources.workbooks import read_release_csv, read_workbook_cells
 
@@ -56,18 +58,30 @@ def write_latest_index(spark: SparkSession, workbooks: str, path: str) -> None:
     latest.write.mode("overwrite").parquet(path)
 
 
-def features_from_files(spark: SparkSession, editions: dict[str, str], workbooks: str, out_root: str) -> DataFrame:
+def features_from_files(spark: SparkSession, editions: dict[str, str], workbooks: str, out_root: str,
+                        features_root: str | None = None) -> DataFrame:
     """From landed release files to the feature table.
 
     ``editions`` names the delimited file of each release edition, and
     ``workbooks`` is the folder of index workbooks. Clean approvals, population
     and index tables, quarantined rows and the feature table are written below
-    ``out_root``; the features are built from the written tables.
+    ``out_root`` (features below ``features_root``, if given); the features are built from the written tables.
     """
     rows = functools.reduce(DataFrame.unionByName, (read_release_csv(spark, path, edition) for edition, path in editions.items()))
     ingest_release(spark, rows, out_root, ".parquet")
     write_latest_index(spark, workbooks, f"{out_root}/cost_index.parquet")
-    return build_feature_table(spark, out_root, f"{out_root}/features.parquet")
+    return build_feature_table(spark, out_root, features_root or f"{out_root}/features")
+
+
+def refresh_features(spark: SparkSession, editions: dict[str, str], workbooks: str, out_root: str, features_root: str) -> DataFrame:
+    """Publish the feature table anew from the landed files, and return what changed against the version before.
+
+    Clean tables go below ``out_root``, new for each run; ``features_root`` keeps every version of
+    the feature table. The first version has nothing to compare with, so all of its rows are ``added``.
+    """
+    last = current_version(spark, features_root)
+    after = features_from_files(spark, editions, workbooks, out_root, features_root)
+    return feature_changes(after.limit(0) if last is None else read_published(spark, features_root, last), after)
 
 
 def edition_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

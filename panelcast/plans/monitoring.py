@@ -15,9 +15,8 @@ from panelcast import config
 from panelcast.functions.arrays import abs_errors, array_mean
 from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L
-from panelcast.operators.panel import clean_series
 from panelcast.plans.models import served_log_path, served_requests
-from panelcast.plans.panel import FEATURE_TABLE_SQL, features
+from panelcast.plans.panel import FEATURE_TABLE_SQL, features, realised_panel
 from panelcast.sources import prediction_log as log_store
 from panelcast.sources import tables
 from panelcast.sources.store import store_path
@@ -70,11 +69,16 @@ def trailing_mae_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str, baseline_mae: float = config.BASELINE_MAE,
                  window_days: int = config.WINDOW_DAYS, as_of: dt.datetime = config.DRIFT_AS_OF,
-                 current_cost_growth: float | None = config.CURRENT_COST_GROWTH) -> DataFrame:
-    """One report row: trailing pooled MAE against a baseline, and cost-growth z-score."""
-    residual = L.trailing_mae(_log(spark, data_dir), None, as_of, window_days, baseline_mae)
+                 current_cost_growth: float | None = config.CURRENT_COST_GROWTH, by: tuple[str, ...] = ()) -> DataFrame:
+    """Trailing pooled MAE against a baseline, and cost-growth z-score: one row, or one per ``by`` with records in the window."""
+    residual = L.trailing_mae(_log(spark, data_dir), list(by), as_of, window_days, baseline_mae)
     feature = D.feature_drift(features(spark, data_dir), current_cost_growth)
-    return D.drift_report(residual, feature, baseline_mae, window_days)
+    return D.drift_report(residual, feature, baseline_mae, window_days, by)
+
+
+def drift_report_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift report of every served model version in every region, so that each can raise its own alert."""
+    return drift_report(spark, data_dir, by=("model_version", "lga_code"))
 
 
 def rolling_time_mae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +95,6 @@ def compact_prediction_log(spark: SparkSession, data_dir: str, out_path: str | N
     return log_store.compact(spark, _log(spark, data_dir), path, store_path(spark, data_dir, "staging/log"))
 
 
-def realised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approvals per region and quarter, those published after the panel's end included; the largest of revised values."""
-    columns = ("lga_code", "quarter", "dwellings_approved")
-    panel = tables.approvals(spark, data_dir).select(*columns)
-    later = tables.optional_table(spark, data_dir, "later_approvals")
-    return clean_series(panel if later is None else panel.unionByName(later.select(*columns)))
-
-
 def score_logged_forecasts(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
     """Score logged forecasts that lack actuals against realised approvals.
 
@@ -107,7 +103,7 @@ def score_logged_forecasts(spark: SparkSession, data_dir: str, log: DataFrame |
     each predicted one (NULL where it isn't known), the number of scored pairs
     and their MAE.
     """
-    records = L.distinct_records(_log(spark, data_dir) if log is None else log).where("actual_values IS NULL OR size(actual_values) = 0")
+    records = L.open_records(_log(spark, data_dir) if log is None else log)
     scored = L.with_realised(records, realised_panel(spark, data_dir))
     errors = F.filter(abs_errors("predicted_values", "realised_values"), lambda e: e.isNotNull())
     return scored.select("id", "timestamp", "lga_code", "model_version", "first_quarter", "realised_values",
@@ -202,8 +198,9 @@ FROM g"""
 TRAILING_MAE_BY_VERSION_SQL = _trailing_sql("model_version")
 TRAILING_MAE_BY_ENTITY_SQL = _trailing_sql("lga_code")
 
-DRIFT_REPORT_SQL = f"""
-WITH r AS ({_trailing_sql(None)}),
+def _drift_report_sql(group: str | None) -> str:
+    return f"""
+WITH r AS ({_trailing_sql(group)}),
 feat AS ({FEATURE_TABLE_SQL}),
 b AS (
   SELECT count(*) AS n, avg(construction_cost_yoy) AS m, stddev_samp(construction_cost_yoy) AS s,
@@ -213,12 +210,16 @@ b AS (
 z AS (
   SELECT CASE WHEN n < 2 THEN NULL WHEN const THEN 0.0 ELSE (0.08 - m) / s END AS z FROM b
 )
-SELECT 100.0 AS baseline_mae, r.current_mae, round(r.current_mae / 100.0, 3) AS mae_ratio,
+SELECT {f"{group}, " if group else ""}100.0 AS baseline_mae, r.current_mae, round(r.current_mae / 100.0, 3) AS mae_ratio,
   r.residual_drift_detected, coalesce(abs(z.z) > 2.5, false) AS feature_drift_detected,
   round(z.z, 3) AS cost_pressure_z_score, 90 AS window_days, r.n_predictions
 FROM r CROSS JOIN z
 """
 
+
+DRIFT_REPORT_SQL = _drift_report_sql(None)
+DRIFT_REPORT_BY_VERSION_SQL = _drift_report_sql("model_version, lga_code")
+
 ROLLING_TIME_MAE_SQL = f"""
 WITH {_RECS},
 m AS (

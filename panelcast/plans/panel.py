@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from panelcast.operators import analytics as A
 from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L
-from panelcast.operators.features import build_features, write_features
+from panelcast.operators.features import build_features, in_key_order
+from panelcast.operators.panel import clean_series
 from panelcast.operators.sequences import entity_split as split_entities
 from panelcast.operators.sequences import scale_columns, scaler_ranges, sequence_samples as make_samples
 from panelcast.sources import tables
+from panelcast.sources.published import publish, read_published
 from panelcast.sources.store import store_path
 
 log = logging.getLogger(__name__)
@@ -38,18 +40,36 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build, write (overwriting, in key order) and return the feature table.
+    """Build the feature table, publish it as a new version in key order, and return it.
 
-    The panel summary of the written table is logged.
+    Readers keep the version before until the new one is whole. The panel
+    summary of the written table is logged.
     """
     path = out_path or store_path(spark, data_dir, "features")
-    write_features(features(spark, data_dir), path)
-    table = spark.read.parquet(path)
+    table = read_published(spark, path, publish(in_key_order(features(spark, data_dir)), path))
     summary = A.describe_panel(table).first()
     log.info("feature table %s: %s", path, summary.asDict() if summary else None)
     return table
 
 
+def realised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals per region and quarter, those published after the panel's end included; the largest of revised values."""
+    columns = ("lga_code", "quarter", "dwellings_approved")
+    panel = tables.approvals(spark, data_dir).select(*columns)
+    later = tables.optional_table(spark, data_dir, "later_approvals")
+    return clean_series(panel if later is None else panel.unionByName(later.select(*columns)))
+
+
+def policy_response_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions run ahead of or behind their pace before the policy break, per resident and in dwellings."""
+    return A.policy_response(clean_series(tables.approvals(spark, data_dir)), clean_series(tables.population(spark, data_dir), "population"))
+
+
+def region_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each region's approvals broke most clearly from their former level."""
+    return A.level_breaks(realised_panel(spark, data_dir))
+
+
 def describe_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.describe_panel(features(spark, data_dir))
 
@@ -428,3 +448,35 @@ SELECT p.lga_code, p.n_rows, p.first_quarter, p.last_quarter, p.mean_approved, p
 FROM pl p LEFT JOIN lg USING (lga_code) LEFT JOIN le USING (lga_code)
 """)
 
+POLICY_RESPONSE_SQL = """
+WITH a AS (SELECT lga_code, quarter, max(dwellings_approved) AS y FROM dwelling_approvals GROUP BY 1, 2),
+p AS (SELECT lga_code, quarter, max(population) AS pop FROM resident_population GROUP BY 1, 2),
+j AS (SELECT *, quarter >= DATE '2022-07-01' AS late FROM a JOIN p USING (lga_code, quarter) WHERE y IS NOT NULL AND pop > 0),
+g AS (
+  SELECT lga_code, count(*) FILTER (NOT late) AS n_before, count(*) FILTER (late) AS n_after,
+    4000 * sum(y) FILTER (NOT late) / sum(pop) FILTER (NOT late) AS rate_before,
+    4000 * sum(y) FILTER (late) / sum(pop) FILTER (late) AS rate_after,
+    sum(y) FILTER (late) AS approved, sum(pop) FILTER (late) AS residents
+  FROM j GROUP BY 1
+)
+SELECT lga_code, n_before, n_after, rate_before, rate_after, approved - rate_before / 4000 * residents AS pace_gap
+FROM g WHERE n_before > 0 AND n_after > 0
+"""
+
+REGION_BREAKS_SQL = """
+WITH u AS (SELECT lga_code, quarter, dwellings_approved FROM dwelling_approvals
+           UNION ALL SELECT lga_code, quarter, dwellings_approved FROM later_approvals),
+s AS (SELECT lga_code, quarter, max(dwellings_approved) AS y FROM u GROUP BY 1, 2 HAVING max(dwellings_approved) IS NOT NULL),
+l AS (SELECT lga_code, list(y ORDER BY quarter) AS ys, list(quarter ORDER BY quarter) AS qs FROM s GROUP BY 1
+      HAVING count(*) >= 16 AND min(y) < max(y)),
+k AS (SELECT *, unnest(range(8, len(ys) - 7)) AS n FROM l),
+e AS (
+  SELECT *, list_avg(ys[1:n]) AS b, list_avg(ys[n + 1:]) AS a, list_var_pop(ys) * len(ys) AS total,
+    list_var_pop(ys[1:n]) * n + list_var_pop(ys[n + 1:]) * (len(ys) - n) AS sse
+  FROM k
+),
+m AS (SELECT *, min(sse) OVER (PARTITION BY lga_code) AS least FROM e)
+SELECT DISTINCT ON (lga_code) lga_code, len(ys) AS n_rows, qs[n + 1] AS break_quarter, b AS mean_before, a AS mean_after,
+  1 - sse / total AS explained
+FROM m WHERE sse <= least * (1 + 1e-9) ORDER BY lga_code, n
+"""

@@ -70,17 +70,18 @@ def local_path(path: str) -> str:
     return path
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, in any store Spark reaches. Storage errors are raised, not taken for absence."""
-    store, hadoop_path = _file_system(spark, path)
+    store, hadoop_path = file_system(spark, path)
     return bool(store.exists(hadoop_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    store, hadoop_path = _file_system(spark, path)
+    store, hadoop_path = file_system(spark, path)
     return bool(store.exists(hadoop_path) and store.getFileStatus(hadoop_path).isDirectory())

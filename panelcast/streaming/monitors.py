@@ -15,14 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast import config
 from panelcast.functions.arrays import common_length, error_sum
-from panelcast.sources.tables import FORECAST_LOG
-from panelcast.streaming.sinks import epoch_writer
+from panelcast.sources.tables import DWELLING_APPROVALS, FORECAST_LOG
+from panelcast.streaming.sinks import MERGE_EVERY, epoch_writer
+
+PREDICTED_KEYS = ["lga_code", "quarter", "model_version"]
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
                     max_files: int | None = None) -> DataFrame:
     """The log as a stream of Parquet files in ``folder`` with the declared schema."""
-    reader = spark.readStream.schema(FORECAST_LOG)
+    return _file_stream(spark, FORECAST_LOG, folder, glob, max_files)
+
+
+def read_approvals_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Realised approvals as they are published, with the declared schema."""
+    return _file_stream(spark, DWELLING_APPROVALS, folder, glob, max_files)
+
+
+def _file_stream(spark: SparkSession, schema, folder: str, glob: str | None, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -61,11 +73,11 @@ def daily_counts(log: DataFrame, late: str = "40 days") -> DataFrame:
             .select(F.col("w.start").alias("day_start"), "model_version", "n_records", "n_with_actuals"))
 
 
-def start_update_sink(agg: DataFrame, sink: str, checkpoint: str, name: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Run an aggregate in update mode into an epoch-keyed Parquet sink."""
+def start_update_sink(agg: DataFrame, keys: list[str], sink: str, checkpoint: str, name: str,
+                      available_now: bool = True, transform=None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Run an aggregate in update mode into a sink of the newest rows per key, each batch changed by ``transform`` if given."""
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .queryName(name).foreachBatch(epoch_writer(sink)))
+              .queryName(name).foreachBatch(epoch_writer(sink, keys, transform, merge_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -106,3 +118,37 @@ def finish_feature_drift(windows: DataFrame, mean: float | None, std: float | No
     return windows.select("window_start", "window_end", "n_requests", avg.alias("mean_cost_growth"),
                           F.round(z, 3).alias("z_score"),
                           F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)).alias("drift"))
+
+
+def realised_values(approvals: DataFrame) -> DataFrame:
+    """The largest value that has arrived for each region and quarter; NULLs don't count.
+
+    A figure can be revised at any later time, so the state keeps every region and quarter: it is as large as the panel.
+    """
+    return (approvals.where(F.col("dwellings_approved").isNotNull()).groupBy("lga_code", "quarter")
+            .agg(F.max("dwellings_approved").alias("dwellings_approved")))
+
+
+def start_late_actuals(approvals: DataFrame, predictions: DataFrame, sink: str, checkpoint: str,
+                       merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Score stored predictions whenever a realised value arrives or is revised.
+
+    ``predictions`` has ``lga_code``, ``quarter``, ``model_version`` and
+    ``predicted``. A batch joins only the regions and quarters whose value it
+    changed. It writes their error sums per model version, which replace those of
+    earlier batches, so neither a revision nor a replay counts twice.
+    """
+    def errors(changed: DataFrame) -> DataFrame:
+        return (predictions.join(changed, ["lga_code", "quarter"]).groupBy(*PREDICTED_KEYS)
+                .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(F.abs(F.col("predicted") - F.col("dwellings_approved"))).alias("err_sum")))
+
+    return start_update_sink(realised_values(approvals), PREDICTED_KEYS, sink, checkpoint, "stream_late_actuals",
+                             transform=errors, merge_every=merge_every)
+
+
+def finish_late_actuals(sums: DataFrame, baseline_mae: float = config.BASELINE_MAE,
+                        ratio: float = config.RESIDUAL_DRIFT_RATIO) -> DataFrame:
+    """Pairs, MAE and drift flag per quarter and model version."""
+    mae = F.col("err_sum") / F.col("n_pairs")
+    return (sums.groupBy("quarter", "model_version").agg(F.sum("n_pairs").alias("n_pairs"), F.sum("err_sum").alias("err_sum"))
+            .select("quarter", "model_version", "n_pairs", mae.alias("mae"), (mae > F.lit(ratio * baseline_mae)).alias("drift")))

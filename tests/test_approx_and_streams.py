@@ -13,7 +13,7 @@ from panelcast.plans import panel as P
 from panelcast.plans import streams as ST
 from panelcast.sources.tables import FORECAST_LOG
 from panelcast.streaming import monitors as SM
-from panelcast.streaming.sinks import latest_per_key, read_epochs
+from panelcast.streaming.sinks import newest_rows
 from tests.oracle import assert_matches, duck
 
 
@@ -79,9 +79,10 @@ def test_stream_drift_survives_restart(spark, odd_dir, scratch):
         for f in os.listdir(f"{staged}/part{i:02d}"):
             if f.endswith(".parquet"):
                 os.link(f"{staged}/part{i:02d}/{f}", f"{landing}/p{i:02d}-{f}")
-        q = SM.start_update_sink(SM.drift_windows(SM.read_log_stream(spark, landing, "*.parquet")), sink, ckpt, "drift_t")
+        q = SM.start_update_sink(SM.drift_windows(SM.read_log_stream(spark, landing, "*.parquet")), ["window_start"], sink, ckpt, "drift_t",
+                                 merge_every=2)
         q.awaitTermination()
-    got = SM.finish_drift(latest_per_key(read_epochs(spark, sink, ST.DRIFT_WINDOWS), ["window_start"]))
+    got = SM.finish_drift(newest_rows(spark, sink, ST.DRIFT_WINDOWS, ["window_start"]))
     assert_matches(got, ST.STREAM_DRIFT_SQL, odd_dir, ["window_start"], rel=1e-7, abs_=1e-7)
 
 

@@ -34,6 +34,8 @@ CASES = [
     ("quantile_exemplars", P.quantile_exemplars, P.QUANTILE_EXEMPLARS_SQL, ["q"]),
     ("latest_rows", P.latest_rows, P.LATEST_ROWS_SQL, ["lga_code"]),
     ("target_progress", P.target_progress, P.TARGET_PROGRESS_SQL, ["quarter"]),
+    ("policy_response_by_region", P.policy_response_by_region, P.POLICY_RESPONSE_SQL, ["lga_code"]),
+    ("region_breaks", P.region_breaks, P.REGION_BREAKS_SQL, ["lga_code"]),
     ("zscore_timeline", P.zscore_timeline, P.ZSCORE_TIMELINE_SQL, ["quarter"]),
     ("drift_bands", P.drift_bands, P.DRIFT_BANDS_SQL, ["quarter"]),
     ("entity_split", P.entity_split, P.ENTITY_SPLIT_SQL, ["lga_code"]),
@@ -84,10 +86,20 @@ def test_compaction_is_rerunnable(spark, sf_small, scratch):
     assert again.count() == again.select("id").distinct().count() == n_first
 
 
-@pytest.mark.parametrize("bucket_seconds", [600, 3 * 86_400])
-def test_rolling_row_breach_bucket_sizes(spark, sf_small, bucket_seconds):
+@pytest.mark.parametrize("bucket_records", [4, 5, 37])
+def test_rolling_row_breach_bucket_sizes(spark, sf_small, bucket_records):
     from panelcast.operators.prediction_log import rolling_row_breach
     from panelcast.sources import tables
 
-    got = rolling_row_breach(tables.forecast_log(spark, sf_small), bucket_seconds=bucket_seconds)
+    got = rolling_row_breach(tables.forecast_log(spark, sf_small), bucket_records=bucket_records)
     assert_matches(got, M.ROLLING_ROW_BREACH_SQL, sf_small, ["lga_code"], rel=1e-7, abs_=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_drift_report_by_version(spark, folder, request):
+    """All but the rounded ratio equals the SQL; at a tie both neighbours are right."""
+    data = request.getfixturevalue(folder)
+    report = M.drift_report_by_version(spark, data)
+    assert_matches(report.drop("mae_ratio"), f"SELECT * EXCLUDE (mae_ratio) FROM ({M.DRIFT_REPORT_BY_VERSION_SQL})", data,
+                   ["model_version", "lga_code"], rel=1e-7, abs_=1e-7)
+    assert report.where("abs(mae_ratio - current_mae / baseline_mae) > 0.0005000001").isEmpty()
