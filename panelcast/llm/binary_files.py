@@ -17,5 +17,5 @@ def write_blocks(blocks: DataFrame, path: str, separator: str, per_file: int) ->
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The binary column ``content`` of every file below ``path``."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    """The binary column ``content`` of every file below ``path``, and the file's own ``path``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content", "path")

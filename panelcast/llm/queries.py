@@ -34,10 +34,11 @@ def token_files_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_token_files(read(spark, data_dir, "documents"), byte_level_tokenizer(), path, end_id=2)
     found = saved(token_files.read_token_digests(spark, path), "token-digests")
-    blocks = found.groupBy("block").agg(F.sum("n_tokens").alias("n"))  # a row for some two million ids
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ids_before"))
-    return found.join(starts, "block").select("doc_id", (F.col("ids_before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+    place = ["block", "file", "number"]
+    blocks = found.groupBy(*place).agg(F.sum("n_tokens").alias("n"))  # a row for some two million ids
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(*place, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ids_before"))
+    return found.join(starts, place).select("doc_id", (F.col("ids_before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def word_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,21 +123,24 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
     """What the files hold of each document, decoded from them.
 
     ``doc_id``, ``block`` (the first document of its block), ``offset`` (ids
-    before it in the block), ``n_tokens`` and ``ids_crc32`` (of its ids as
-    32-bit little-endian integers).
+    before it in the block), ``n_tokens``, ``ids_crc32`` (of its ids as 32-bit
+    little-endian integers), ``file`` and ``number`` (the block's place in it).
+    Blocks are in order by ``block``, ``file`` and ``number``, as documents that share an id can fill several.
     """
     ship_package(spark)
 
     def digests(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in files:
-            for content in batch.column(0):
-                for doc_ids, counts, ids in read_blocks(content.as_py()):
+            for content, file in zip(batch.column(0), batch.column(1).to_pylist()):
+                for number, (doc_ids, counts, ids) in enumerate(read_blocks(content.as_py())):
                     ends = np.cumsum(counts, dtype=np.int64)
                     starts = ends - counts
                     raw = memoryview(ids.astype("<u4").tobytes())
                     crc = [zlib.crc32(raw[4 * a: 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                    columns = [doc_ids, np.full(len(doc_ids), doc_ids[0]), starts, counts.astype(np.int64), np.array(crc, np.int64)]
+                    columns = [doc_ids, np.full(len(doc_ids), doc_ids[0]), starts, counts.astype(np.int64), np.array(crc, np.int64),
+                               [file] * len(doc_ids), np.full(len(doc_ids), number)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                                     names=["doc_id", "block", "offset", "n_tokens", "ids_crc32"])
+                                                     names=["doc_id", "block", "offset", "n_tokens", "ids_crc32", "file", "number"])
 
-    return read_files(spark, path).mapInArrow(digests, "doc_id bigint, block bigint, offset bigint, n_tokens bigint, ids_crc32 bigint")
+    return read_files(spark, path).mapInArrow(
+        digests, "doc_id bigint, block bigint, offset bigint, n_tokens bigint, ids_crc32 bigint, file string, number bigint")

@@ -9,6 +9,7 @@ them, checks the length and undoes the chunks.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -58,9 +59,10 @@ def _chunked(payload: bytes) -> bytes:
     return b"".join(b"%x\r\n%s\r\n" % (len(p), p) for p in parts) + b"0" + END
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
     """The records of one page, without the blank lines that end them."""
-    fields = [("WARC-Record-ID", f"<{_ID}{page_id}>"), ("WARC-Date", date), ("WARC-Target-URI", "".join(url.split()) if url else None),
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{_ID}{page_id}"
+    fields = [("WARC-Record-ID", f"<{name}>"), ("WARC-Date", date), ("WARC-Target-URI", "".join(url.split()) if url else None),
               ("WARC-Payload-Digest", f"sha1:{digest}"), ("Content-Type", "application/http;msgtype=response")]
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
@@ -74,8 +76,8 @@ def page_records(page_id: int, url: str | None, payload: bytes, digest: str, ref
     yield _record("response", [*fields, ("WARC-Segment-Number", 1)], content[:SEGMENT])
     for number, start in enumerate(range(SEGMENT, len(content), SEGMENT), 2):
         total = len(content) if start + SEGMENT >= len(content) else None
-        yield _record("continuation", [("WARC-Record-ID", f"<{_ID}{page_id}:{number}>"), ("WARC-Date", date),
-                                       ("WARC-Segment-Origin-ID", f"<{_ID}{page_id}>"), ("WARC-Segment-Number", number),
+        yield _record("continuation", [("WARC-Record-ID", f"<{name}:{number}>"), ("WARC-Date", date),
+                                       ("WARC-Segment-Origin-ID", f"<{name}>"), ("WARC-Segment-Number", number),
                                        ("WARC-Segment-Total-Length", total)], content[start: start + SEGMENT])
 
 
@@ -84,8 +86,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: date
 
     Of pages with equal payloads of at least ``least_bytes``, that with the
     smallest id is a response and the others revisit it. A null ``html`` is an
-    empty payload and a null ``url`` is left out. Ids are expected to be unique
-    and not null; other columns are ignored.
+    empty payload and a null ``url`` is left out. A page without an id is a
+    response under a random identifier. Ids are expected to be unique otherwise;
+    other columns are ignored.
     """
     ship_package(pages.sparkSession)
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -199,9 +202,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """What archives written here say of each page: its full payload's size and digest, and what it refers to.
 
-    Sizes and digests of responses are taken from the payloads read.
+    Sizes and digests of responses are taken from the payloads read. Pages written without an id have none here.
     """
-    page = lambda column: F.substring_index(column, ":", -1).cast("bigint")
+    page = lambda column: F.substring_index(column, ":", -1).try_cast("bigint")
     records = read_archives(spark, path)
     revisit = F.col("kind") == "revisit"
     return records.select(

@@ -70,6 +70,37 @@ def test_starts_run_on_over_blocks_and_files(spark, sf_small, monkeypatch):
     assert before > 10 * 5000
 
 
+def test_documents_that_share_an_id_fill_several_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 40)
+    monkeypatch.setattr(token_files, "BLOCKS_PER_FILE", 2)
+    rows = [(None, "no id " * n) for n in range(9)] + [(5, "one two three " * 4)] * 7 + [(6, "last")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    before = 0
+    for row in sorted(queries.token_files_digests(spark, str(tmp_path)).collect(), key=lambda r: r.start):
+        assert row.start == before
+        before += row.n_tokens
+    assert row.doc_id == 6
+
+
+def test_pages_without_an_id(spark):
+    big = "<p>é</p>" * 20_000
+    pages = spark.createDataFrame([(None, None, big), (None, "http://a.example", big), (3, None, "a"), (None, None, "a"), (4, None, "a")],
+                                  "page_id bigint, url string, html string")
+    path = new_folder(spark, "test")
+    warc.write_archives(pages, path)
+    found = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, path).collect())
+    assert found == [(0, 1, "response", None), *[(0, len(big.encode()), "response", None)] * 2, (3, 1, "response", None), (4, 1, "revisit", 3)]
+
+
+def test_empty_tables_give_empty_files_and_chats(spark, tmp_path):
+    for name, schema in (("documents", "doc_id bigint, text string"), ("pages", "page_id bigint, url string, html string")):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/conversations.parquet").schema) \
+        .write.parquet(f"{tmp_path}/conversations.parquet")
+    for query in (queries.token_files_digests, queries.page_archives, queries.chat_perspectives):
+        assert query(spark, str(tmp_path)).count() == 0
+
+
 def test_pages_come_back_from_archives(spark):
     rng = random.Random(4)
     big = "".join(rng.choice("abc\r\n é") for _ in range(200_000))
