@@ -289,3 +289,26 @@ def target_progress(totals: DataFrame, start: dt.date = config.POLICY_BREAK,
             .withColumn("target", F.col("n") * F.lit(float(target_per_period)))
             .select("quarter", "n", "total_approved", "cumulative", "target",
                     (F.col("target") - F.col("cumulative")).alias("gap")))
+
+
+#: Approved dwellings are completed in equal parts, this many quarters later.
+COMPLETION_DELAYS = (4, 8)
+
+
+def with_completions(approved: DataFrame) -> DataFrame:
+    """Adds ``completed`` to a panel of ``approved`` dwellings without gaps."""
+    soonest, latest = COMPLETION_DELAYS
+    w = Window.partitionBy("lga_code").orderBy("quarter").rowsBetween(-latest, -soonest)
+    return approved.withColumn("completed", F.coalesce(F.sum("approved").over(w) / (latest - soonest + 1), F.lit(0.0)))
+
+
+def target_outlook(completions: DataFrame, start: dt.date, n_quarters: int, target_per_period: float = config.TARGET_PER_PERIOD) -> DataFrame:
+    """National approvals and completions per quarter from ``start``, against a straight-line target. Quarters without any are 0."""
+    calendar = completions.sparkSession.range(1, n_quarters + 1).select(
+        F.add_months(F.lit(start), (F.col("id").cast("int") - 1) * 3).alias("quarter"), F.col("id").cast("int").alias("n"))
+    sums = ("observed", "approved", "completed")
+    totals = completions.groupBy("quarter").agg(*[F.sum(c).alias(c) for c in sums])
+    rows = calendar.join(totals, "quarter", "left").select("quarter", "n", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in sums])
+    so_far = Window.orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("cumulative_completed", F.sum("completed").over(so_far)).withColumn("target", F.col("n") * F.lit(float(target_per_period)))
+            .withColumn("gap", F.col("target") - F.col("cumulative_completed")))

@@ -6,6 +6,7 @@ by region); Catalyst prunes it to the columns each job reads.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from panelcast.operators import drift as D
 from panelcast.operators import prediction_log as L
 from panelcast.operators.features import build_features, in_key_order
 from panelcast.operators.panel import clean_series
+from panelcast.operators.seasonal_mean import filled_series, fit_seasonal_mean
 from panelcast.operators.sequences import entity_split as split_entities
 from panelcast.operators.sequences import scale_columns, scaler_ranges, sequence_samples as make_samples
 from panelcast.sources import tables
@@ -70,6 +72,18 @@ def region_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.level_breaks(realised_panel(spark, data_dir))
 
 
+def target_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the housing target will be met by completed dwellings, with approvals still missing estimated by seasonal means.
+
+    Approved and completed dwellings per region and quarter are published as the table ``completions``.
+    """
+    start, end = dt.date(2022, 7, 1), dt.date(2027, 4, 1)
+    series = realised_panel(spark, data_dir)
+    filled = filled_series(series, fit_seasonal_mean(series), dt.date(2020, 7, 1), end)  # the earliest approvals completed from the start on
+    path = store_path(spark, data_dir, "completions")
+    return A.target_outlook(read_published(spark, path, publish(A.with_completions(filled), path)), start, 20)
+
+
 def describe_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.describe_panel(features(spark, data_dir))
 
@@ -480,3 +494,30 @@ SELECT DISTINCT ON (lga_code) lga_code, len(ys) AS n_rows, qs[n + 1] AS break_qu
   1 - sse / total AS explained
 FROM m WHERE sse <= least * (1 + 1e-9) ORDER BY lga_code, n
 """
+
+TARGET_OUTLOOK_SQL = """
+WITH u AS (SELECT lga_code, quarter, dwellings_approved FROM dwelling_approvals
+           UNION ALL SELECT lga_code, quarter, dwellings_approved FROM later_approvals),
+s AS (SELECT lga_code, quarter, max(dwellings_approved) AS y FROM u GROUP BY 1, 2 HAVING max(dwellings_approved) IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY lga_code ORDER BY quarter DESC) AS k FROM s),
+m AS (SELECT lga_code, quarter(quarter) AS season, avg(y) AS mean FROM r WHERE k <= 12 GROUP BY 1, 2),
+f AS (SELECT lga_code, avg(mean) AS fallback FROM m GROUP BY 1),
+c AS (SELECT CAST(d AS DATE) AS quarter FROM range(DATE '2020-07-01', DATE '2027-07-01', INTERVAL 3 MONTH) t(d)),
+g AS (
+  SELECT b.lga_code, c.quarter, s.y AS observed, coalesce(s.y, m.mean, f.fallback) AS approved
+  FROM (SELECT lga_code, min(quarter) AS first FROM s GROUP BY 1) b JOIN c ON c.quarter >= b.first
+  JOIN f USING (lga_code) LEFT JOIN s ON s.lga_code = b.lga_code AND s.quarter = c.quarter
+  LEFT JOIN m ON m.lga_code = b.lga_code AND m.season = quarter(c.quarter)
+),
+t AS (SELECT quarter, sum(observed) AS observed, sum(approved) AS approved FROM g GROUP BY 1),
+o AS (
+  SELECT c.quarter, CAST(row_number() OVER (ORDER BY c.quarter) AS INTEGER) AS n,
+    coalesce((SELECT observed FROM t WHERE t.quarter = c.quarter), 0.0) AS observed,
+    coalesce((SELECT approved FROM t WHERE t.quarter = c.quarter), 0.0) AS approved,
+    coalesce((SELECT sum(approved) / 5 FROM t WHERE t.quarter BETWEEN c.quarter - INTERVAL 24 MONTH AND c.quarter - INTERVAL 12 MONTH), 0.0) AS completed
+  FROM c WHERE c.quarter >= DATE '2022-07-01'
+)
+SELECT *, sum(completed) OVER (ORDER BY n) AS cumulative_completed, 60000.0 * n AS target,
+  60000.0 * n - sum(completed) OVER (ORDER BY n) AS gap
+FROM o
+"""

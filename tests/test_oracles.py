@@ -36,6 +36,7 @@ CASES = [
     ("target_progress", P.target_progress, P.TARGET_PROGRESS_SQL, ["quarter"]),
     ("policy_response_by_region", P.policy_response_by_region, P.POLICY_RESPONSE_SQL, ["lga_code"]),
     ("region_breaks", P.region_breaks, P.REGION_BREAKS_SQL, ["lga_code"]),
+    ("target_outlook", P.target_outlook, P.TARGET_OUTLOOK_SQL, ["quarter"]),
     ("zscore_timeline", P.zscore_timeline, P.ZSCORE_TIMELINE_SQL, ["quarter"]),
     ("drift_bands", P.drift_bands, P.DRIFT_BANDS_SQL, ["quarter"]),
     ("entity_split", P.entity_split, P.ENTITY_SPLIT_SQL, ["lga_code"]),
