@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelcast import config
 from panelcast.operators import lstm
 from panelcast.operators import prediction_log as L
+from panelcast.operators import sequence_model
 from panelcast.operators.requests import validate_requests
 from panelcast.operators.sequence_model import FAN_IN, TrainConfig, train
 from panelcast.plans import models as M
@@ -50,6 +51,17 @@ def test_weights_do_not_depend_on_partitions(spark, scratch):
     assert history == again and all(np.array_equal(one[k], two[k]) for k in one)
 
 
+def test_many_shards_share_rows_that_are_dealt_evenly(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sequence_model, "SHARD_ROWS", 6)
+    cfg = TrainConfig(seq_len=3, horizon=2, shard_samples=10, features=("f",))
+    assert sequence_model.write_shards(_samples(spark, 180, 50), cfg, scratch) == 6
+    table = spark.read.schema(sequence_model.SHARDS).parquet(f"{scratch}/shards")
+    assert [r["count"] for r in table.groupBy(F.input_file_name()).count().collect()] == [1] * 6
+    rows = table.collect()
+    assert sorted(shard for r in rows for shard in r.shards) == list(range(18))
+    assert [sum(len(y) // 8 for r in rows for y in r[name]) for name in ("y_train", "y_val")] == [130, 50]
+
+
 def test_training_stops_early_and_marks_one_best_epoch(spark, scratch):
     cfg = TrainConfig(seq_len=3, horizon=2, hidden=3, num_layers=1, max_epochs=12, patience=2, lr=0.5, features=("f",))
     _, history = train(spark, _samples(spark, 60, 20), (0.0, 1.0), cfg, f"{scratch}/a")

@@ -54,6 +54,18 @@ def test_loss_falls_on_a_learnable_signal():
     assert last < first / 2
 
 
+def test_training_keeps_single_precision():
+    rng = np.random.default_rng(0)
+    x, y = rng.random((40, 6, 3), np.float32), rng.random((40, 2), np.float32)
+    start = K.init_params(3, 8, 2, 2, 0)
+    single = {k: v.astype(np.float32) for k, v in start.items()}
+    for p in (start, single):
+        K.train_steps(p, K.AdamW(p), x, y, 2, 16, 1e-3, 0.2, np.random.default_rng(1))
+    assert all(v.dtype == np.float32 and np.allclose(v, start[k], atol=1e-4) for k, v in single.items())
+    kept, bare = (K.forward(single, x, 2, keep=keep) for keep in (True, False))
+    assert np.array_equal(kept[0], bare[0]) and not bare[1]
+
+
 def test_sequence_samples_match_brute_force(spark, sf_small):
     feats = P.features(spark, sf_small).toPandas()
     cols = ["approvals_lag1", "population_growth_yoy", "construction_cost_yoy", "season_q1", "season_q2",
