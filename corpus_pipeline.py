@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import bpe, decontamination, near_duplicates, quality_rules, queries, secret_scan
-from panelcast.llm.tables import read, saved, with_keys
+from panelcast.llm.tables import read, saved, saved_alone, with_keys
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def _by_row(numbered: DataFrame) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group; one without an id only if none has one."""
     numbered = _numbered(docs)
-    groups = saved(near_duplicates.near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias("row_key"), "component_id"), "near-groups")
+    groups = saved_alone(lambda: near_duplicates.near_duplicates(_by_row(numbered)).select(F.col("doc_id").alias("row_key"), "component_id"),
+                         "near-groups")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
     first = (groups.join(numbered.select("row_key", "doc.doc_id"), "row_key")
              .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
@@ -42,8 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
     numbered = _numbered(docs)
-    leaks = decontamination.benchmark_leaks(_by_row(numbered), read(spark, data_dir, "benchmark"))
-    leaking = saved(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
+    leaking = saved_alone(lambda: decontamination.benchmark_leaks(_by_row(numbered), read(spark, data_dir, "benchmark"))
+                          .select(F.col("doc_id").alias("row_key")).distinct(), "leaking")
     return with_keys(numbered, leaking, "row_key", "left_anti").select("doc.*")
 
 

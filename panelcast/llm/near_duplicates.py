@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType
 
 from panelcast.llm.components import connected_components
 from panelcast.llm.shingles import mix, shingle_set
-from panelcast.llm.tables import saved, with_keys
+from panelcast.llm.tables import saved, saved_alone, with_keys
 from panelcast.workers import ship_package
 
 HASHES = 60
@@ -165,14 +165,21 @@ def blocks_to_search(members: DataFrame, classes: DataFrame, groups: DataFrame,
     """What each task needs to find missing links in buckets that still hold members of several groups.
 
     Every member goes to each block of outsiders, and every outsider to each block of members.
+    Two members alone have been compared already. Of buckets with the same members only the one
+    of the first band is searched, as a pair is looked at in the first band that it shares.
     """
     placed = saved(members.join(groups, "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")), "near-members")
-    mixed = saved(placed.groupBy("band", "component").agg(F.sum("n_shingles").alias("n")).groupBy("band")
-                  .agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-                  .where("groups > 1").select(
-                      "band", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK).cast("int").alias("blocks"),
-                      F.ceil((F.col("all") - F.col("main.n")) / BLOCK).cast("int").alias("outer_blocks")), "near-mixed")
+    buckets = (placed.groupBy("band", "component").agg(
+        F.sum("n_shingles").alias("n"), F.count(F.lit(1)).alias("size"), F.min("slot").alias("slot"), F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"), F.expr("bit_xor(xxhash64(doc_id))").alias("hash"))
+        .groupBy("band").agg(
+            F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"), F.min("slot").alias("slot"),
+            F.struct(F.sum("size").alias("size"), F.min("first"), F.max("last"), F.expr("bit_xor(hash)")).alias("members"))
+        .where("groups > 1 AND members.size > 2"))
+    mixed = saved(buckets.groupBy("members").agg(F.min(F.struct(F.expr("slot < 0"), "slot", "band", "main", "all")).alias("b")).select(
+        "b.band", F.col("b.main.component").alias("main"), F.ceil(F.col("b.all") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("b.all") - F.col("b.main.n")) / BLOCK).cast("int").alias("outer_blocks")), "near-mixed")
     open_members = saved(placed.drop("n_shingles").join(mixed, "band").withColumn("outside", F.col("component") != F.col("main")), "near-open")
     texts = saved(with_keys(docs, open_members.select("doc_id").distinct(), "doc_id"), "near-texts")
     whole = (open_members.join(classes.select("doc_id", "n_shingles", "signature", "bands"), "doc_id").join(texts, "doc_id")
@@ -204,6 +211,25 @@ def sketched(docs: DataFrame) -> DataFrame:
                                       "short array<bigint>")
 
 
+def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The component of every class that is linked with another."""
+    banded = saved(classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band"))
+                   .union(_rarest_shingles(classes)), "near-banded")
+    buckets = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-buckets")
+    members = saved(banded.join(buckets, "band"), "near-bucketed")
+    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
+    pivots = saved(members.join(scores, "doc_id").groupBy("band").agg(F.max(F.struct("score", (-F.col("doc_id")).alias("order"))).alias("best"))
+                   .select("band", (-F.col("best.order")).alias("pivot")), "near-pivots")
+    stars = saved_alone(lambda: confirmed(members.join(pivots, "band").where("doc_id <> pivot").select(
+        F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct(), docs), "near-links")
+    groups = connected_components(stars)
+    missing = saved_alone(lambda: blocks_to_search(members.select("band", "slot", "doc_id", "n_shingles"), classes, groups, docs)
+                          .groupBy("band", "block", "outer").applyInPandas(_links_between, "a bigint, b bigint").distinct(), "near-links")
+    if not missing.isEmpty():
+        groups = connected_components(stars.union(missing))
+    return groups
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (``doc_id`` bigint, ``text``) whose five-word shingles are at least 75% alike.
 
@@ -219,22 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = saved(sketches.where("set_digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_digest")
                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature", "short")).alias("least"))
                     .select("set_digest", "least.*"), "near-classes")
-
-    banded = saved(classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("slot", "band"))
-                   .union(_rarest_shingles(classes)), "near-banded")
-    buckets = saved(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-buckets")
-    members = saved(banded.join(buckets, "band"), "near-bucketed")
-    scores = members.groupBy("doc_id").agg(F.sum("n").alias("score"))
-    pivots = saved(members.join(scores, "doc_id").groupBy("band").agg(F.max(F.struct("score", (-F.col("doc_id")).alias("order"))).alias("best"))
-                   .select("band", (-F.col("best.order")).alias("pivot")), "near-pivots")
-    stars = saved(confirmed(members.join(pivots, "band").where("doc_id <> pivot").select(
-        F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct(), docs), "near-links")
-    groups = connected_components(stars)
-    missing = saved(blocks_to_search(members.select("band", "slot", "doc_id", "n_shingles"), classes, groups, docs)
-                    .groupBy("band", "block", "outer").applyInPandas(_links_between, "a bigint, b bigint").distinct(), "near-links")
-    if not missing.isEmpty():
-        groups = connected_components(stars.union(missing))
-
+    groups = saved_alone(lambda: _groups(classes, docs), "near-groups")
     placed = saved(classes.select("set_digest", "doc_id").join(groups, "doc_id", "left")
                    .select("set_digest", F.coalesce("component", "doc_id").alias("component_id")), "near-groups")
     return (sketches.select("doc_id", "n_shingles", "set_digest").join(placed, "set_digest", "left")

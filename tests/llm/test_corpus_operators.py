@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 from base64 import b32encode
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import bpe, chat, decontamination, near_duplicates, queries, token_files, warc
 from panelcast.llm.components import connected_components
-from panelcast.llm.tables import new_folder
+from panelcast.llm.tables import new_folder, saved, saved_alone
 from tests.llm.test_text_operators import ODD, documents
 
 # Made-up texts with special tokens, other scripts, combining marks and odd white space.
@@ -188,6 +189,32 @@ def test_one_stranger_in_a_bucket_is_the_only_one_that_seeks(spark, monkeypatch)
     assert all(sent[i, False] == 1 for i in range(41)) and {i for i, seeks in sent if seeks} == {40}
 
 
+def test_buckets_with_the_same_members_are_searched_once(spark):
+    docs = documents(spark, [f"text {i} stands for itself" for i in range(3)])
+    classes = near_duplicates.sketched(docs)
+    # Bands 3 and 5 and one shingle hold all three texts; band 1 holds two, which have been compared with each other.
+    buckets = spark.createDataFrame([(13, 3, 3), (15, 5, 3), (99, -1, 3), (11, 1, 2)], "band bigint, slot int, size int")
+    members = classes.join(buckets, F.col("doc_id") < F.col("size")).select("band", "slot", "doc_id", "n_shingles")
+    nothing = spark.createDataFrame([], "doc_id bigint, component bigint")
+    sent = near_duplicates.blocks_to_search(members, classes, nothing, docs).groupBy("band", "slot", "seeks").count().collect()
+    assert {tuple(r) for r in sent} == {(13, 3, False, 3), (13, 3, True, 2)}
+
+
+def test_tables_on_the_way_to_a_saved_one_are_deleted(spark):
+    made = []
+
+    def doubled():
+        made.extend((saved(spark.range(3), "first"), saved_alone(lambda: saved(spark.range(4), "inner"), "second")))
+        return made[0].union(made[1].toDF("id"))
+
+    kept = saved(spark.range(5), "kept")
+    result = saved_alone(doubled, "result")
+    assert (result.count(), kept.count()) == (7, 5)
+    folders = [urlparse(df.inputFiles()[0]).path for df in (kept, result)]
+    assert all(map(os.path.exists, folders))
+    assert not any(os.path.exists(urlparse(file).path) for df in made for file in df.inputFiles())
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100 + i, 100) for i in range(1, 30)] + [(129, 40)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
