@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from panelcast.operators import lstm as K
 from panelcast.operators.requests import validate_requests
@@ -157,3 +158,13 @@ def test_scoring_is_deterministic_and_row_independent(spark, sf_small):
            score_rows(spark, reqs.repartition(3).limit(10), model, ["request_id"]).collect()}
     assert all(one[k] == v for k, v in two.items())
     assert all(len(v) == 4 and all(round(x, 1) == x for x in v) for v in one.values())
+
+
+def test_rows_of_one_partition_are_checked_and_scored_by_several_tasks(spark):
+    model = LoadedModel(K.init_params(1, 8, 2, 4, 1), {}, ("approvals_lag1",), 12, 4, 2, 1)
+    rows = spark.range(0, 64, 1, 1).select("id", F.col("id").cast("double").alias("approvals_lag1"))
+    body = F.format_string('{"lga_code": "1", "features": {"approvals_lag1": %d}}', "id")  # made up for this test
+    requests = rows.select(F.col("id").alias("request_id"), F.current_timestamp().alias("received_at"), body.alias("body"))
+    for made in (score_rows(spark, rows, model, ["id"]), validate_requests(requests).where("accepted")):
+        tasks = made.select("*", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 64
