@@ -70,6 +70,32 @@ def test_training_stops_early_and_marks_one_best_epoch(spark, scratch):
     assert len(history) == min(12, best[0]["epoch"] + 2)
 
 
+def test_epochs_use_shards_that_executors_keep(spark, scratch, monkeypatch):
+    kept = []
+    run_epoch = sequence_model.run_epoch
+
+    def watched(table, *rest):
+        kept.append(table.is_cached)
+        return run_epoch(table, *rest)
+
+    monkeypatch.setattr(sequence_model, "run_epoch", watched)
+    cfg = TrainConfig(seq_len=3, horizon=2, hidden=3, num_layers=1, max_epochs=2, features=("f",))
+    train(spark, _samples(spark, 40, 10), (0.0, 1.0), cfg, f"{scratch}/a")
+    assert kept == [True] * 3
+
+
+def test_training_builds_the_features_once(spark, sf_small, monkeypatch):
+    read = []
+
+    def seen(spark, samples, *rest):
+        read.extend(samples.inputFiles())
+        return {}, []
+
+    monkeypatch.setattr(M, "train", seen)
+    M._fit(spark, sf_small, SMALL, 0)
+    assert read and not any("dwelling_approvals" in path for path in read)
+
+
 def test_training_without_validation_samples_has_a_best_epoch(spark, scratch):
     cfg = TrainConfig(seq_len=3, horizon=2, hidden=3, num_layers=1, max_epochs=2, features=("f",))
     _, history = train(spark, _samples(spark, 40, 0), (0.0, 1.0), cfg, f"{scratch}/a")
