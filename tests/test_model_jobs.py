@@ -84,6 +84,20 @@ def test_epochs_use_shards_that_executors_keep(spark, scratch, monkeypatch):
     assert kept == [True] * 3
 
 
+def test_every_row_of_shards_has_a_task_of_its_own(spark, scratch, monkeypatch):
+    dealt = []
+    run_epoch = sequence_model.run_epoch
+
+    def watched(table, *rest):
+        dealt.append(table.glom().map(len).collect())
+        return run_epoch(table, *rest)
+
+    monkeypatch.setattr(sequence_model, "run_epoch", watched)
+    cfg = TrainConfig(seq_len=3, horizon=2, hidden=3, num_layers=1, max_epochs=1, shard_samples=10, features=("f",))
+    train(spark, _samples(spark, 170, 40), (0.0, 1.0), cfg, f"{scratch}/a")
+    assert dealt == [[1] * 17] * 2
+
+
 def test_training_builds_the_features_once(spark, sf_small, monkeypatch):
     read = []
 
