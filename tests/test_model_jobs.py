@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import numpy as np
@@ -98,6 +99,15 @@ def test_every_row_of_shards_has_a_task_of_its_own(spark, scratch, monkeypatch):
     assert dealt == [[1] * 17] * 2
 
 
+def test_forecasts_and_their_training_share_the_features(spark, sf_small, scratch, monkeypatch):
+    data_dir = f"{scratch}/tables"  # a folder without a trained model
+    os.symlink(sf_small, data_dir)
+    built, features, train_model = [], M.features, M.train_sequence_model
+    monkeypatch.setattr(M, "features", lambda *a: built.append(a) or features(*a))
+    monkeypatch.setattr(M, "train_sequence_model", lambda spark, data_dir, feats=None: train_model(spark, data_dir, SMALL, feats))
+    assert M.forecast_all_regions(spark, data_dir).count() and len(built) == 1
+
+
 def test_training_builds_the_features_once(spark, sf_small, monkeypatch):
     read = []
 
